@@ -41,3 +41,38 @@ def output_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, out_dir: str | None, table: str) -> str:
     base = out_dir if out_dir else output_root(spark)
     return base.rstrip("/") + "/" + table
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_package_on_workers(spark: SparkSession) -> None:
+    """Make ``encore`` importable in Python workers before a pandas UDF runs.
+
+    When the package is installed (site-packages) or already on the workers'
+    ``PYTHONPATH`` nothing is done.  Otherwise the package's ``.py`` files are
+    zipped once per application and added with ``addPyFile``, which is what
+    ``spark-submit --py-files`` does: Spark ships the archive to every executor.
+    """
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if "site-packages" in pkg_dir or any(os.path.abspath(p) == parent for p in paths):
+        _SHIPPED.add(app)
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="encore-pyfiles-"), "encore.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
