@@ -2,14 +2,15 @@
 
 The block is the top users x top songs matrix (:func:`encore.operators.matrix.dense_block`),
 bounded by its two parameters (100 x 100 by default), so per-user vectors of
-block cells are small and k-means runs on Spark ML over one row per user.
+block cells are small and each k-means fit fits in one task.
 Group summaries are grouped aggregations and per-group rankings over the
 block cells.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,31 +21,83 @@ ELBOW_KS = tuple(range(2, 47, 4))
 TIE_DECIMALS = 12
 
 
-def user_vectors(block: DataFrame) -> DataFrame:
-    """(user_id, features): each block user's cells in song id order, as a vector."""
+def user_cells(block: DataFrame) -> DataFrame:
+    """(user_id, cells): each block user's play counts in song id order."""
     cells = F.sort_array(F.collect_list(F.struct("song_id", F.col("play_count").cast("double").alias("v"))))
     return block.groupBy("user_id").agg(cells.alias("_cells")).select(
-        "user_id", array_to_vector(F.transform("_cells", lambda c: c["v"])).alias("features")
+        "user_id", F.transform("_cells", lambda c: c["v"]).alias("cells")
     )
 
 
-def kmeans_groups(
-    vectors: DataFrame, k: int, seed: int = 7, max_iter: int = 300, starts: int = 10
+def user_vectors(block: DataFrame) -> DataFrame:
+    """(user_id, features): the block cells as an ML vector."""
+    return user_cells(block).select("user_id", array_to_vector("cells").alias("features"))
+
+
+def _seed_centers(x: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ start: each new center is the best of a few distance-weighted draws."""
+    trials = 2 + int(np.log(k))
+    centers = [x[rng.integers(len(x))]]
+    closest = ((x - centers[0]) ** 2).sum(1)
+    for _ in range(1, k):
+        total = closest.sum()
+        if total <= 0:
+            centers.append(x[rng.integers(len(x))])
+            continue
+        cand = rng.choice(len(x), size=trials, p=closest / total)
+        dist = np.minimum(closest[None, :], ((x[None, :, :] - x[cand][:, None, :]) ** 2).sum(-1))
+        pick = int(dist.sum(1).argmin())
+        centers.append(x[cand[pick]])
+        closest = dist[pick]
+    return np.asarray(centers, dtype=float)
+
+
+def _lloyd_best(x: np.ndarray, k: int, rng: np.random.Generator, starts: int, max_iter: int) -> np.ndarray:
+    """Labels of the best of ``starts`` k-means++ started Lloyd runs, each to convergence."""
+    k = max(1, min(k, len(np.unique(x, axis=0))))
+    best_cost, best_lab = np.inf, None
+    for _ in range(starts):
+        c = _seed_centers(x, k, rng)
+        lab = None
+        for _ in range(max_iter):
+            new = ((x[:, None, :] - c[None]) ** 2).sum(-1).argmin(1)
+            if lab is not None and np.array_equal(new, lab):
+                break
+            lab = new
+            c = np.array([x[lab == j].mean(0) if (lab == j).any() else c[j] for j in range(k)])
+        cost = sum(((x[lab == j] - c[j]) ** 2).sum() for j in range(k))
+        if cost < best_cost:
+            best_cost, best_lab = cost, lab
+    return best_lab
+
+
+def kmeans_groups_many(
+    block: DataFrame, ks: tuple[int, ...], seed: int = 7, starts: int = 40, max_iter: int = 300
 ) -> DataFrame:
-    """(user_id, group) from Spark ML k-means, the best of ``starts`` seeded runs.
+    """(k, user_id, group) for every k: best of ``starts`` k-means runs over the block users.
 
-    Each run starts with k-means|| and iterates to convergence; the run with
-    the smallest within-group squared distance is kept.
+    The block is bounded by its parameters (100 x 100 cells by default), so
+    each k is one task that holds the whole block: the user rows are
+    replicated once per k and ``applyInPandas`` runs the restarts of all k in
+    parallel.  Spark ML's k-means would spend a cluster job per iteration on
+    a hundred rows, dozens of times per k.
     """
-    vectors = vectors.cache()
-    best = None
-    for i in range(starts):
-        est = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=0.0, initMode="k-means||", featuresCol="features")
-        model = est.fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1].transform(vectors).select("user_id", F.col("prediction").cast("int").alias("group"))
+    cells = user_cells(block)
+    per_k = cells.select("user_id", "cells", F.explode(F.array(*[F.lit(int(k)) for k in ks])).alias("k"))
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        k = int(pdf["k"].iloc[0])
+        pdf = pdf.sort_values("user_id")
+        x = np.stack(pdf["cells"].to_numpy()).astype(float)
+        lab = _lloyd_best(x, k, np.random.default_rng([seed, k]), starts, max_iter)
+        return pd.DataFrame({"k": k, "user_id": pdf["user_id"].to_numpy(), "group": lab.astype("int32")})
+
+    return per_k.groupBy("k").applyInPandas(fit, "k int, user_id string, group int")
+
+
+def kmeans_groups(block: DataFrame, k: int, seed: int = 7, starts: int = 40) -> DataFrame:
+    """(user_id, group): the best k-means grouping of the block users into at most k groups."""
+    return kmeans_groups_many(block, (k,), seed, starts).select("user_id", "group")
 
 
 def group_sse(block: DataFrame, groups: DataFrame) -> DataFrame:
@@ -59,13 +112,14 @@ def group_sse(block: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def elbow(block: DataFrame, ks: tuple[int, ...] = ELBOW_KS, seed: int = 7) -> DataFrame:
-    """(k, sse) for each k: within-group squared distance of a k-means grouping."""
-    vectors = user_vectors(block).cache()
-    rows = None
-    for k in ks:
-        sse = group_sse(block, kmeans_groups(vectors, k, seed)).select(F.lit(k).cast("int").alias("k"), "sse")
-        rows = sse if rows is None else rows.unionByName(sse)
-    return rows
+    """(k, sse) for each k: within-group squared distance of its k-means grouping."""
+    grouped = kmeans_groups_many(block, ks, seed)
+    cells = block.join(grouped, "user_id")
+    means = cells.groupBy("k", "group", "song_id").agg(F.avg("play_count").alias("mean"))
+    dist = cells.join(means, ["k", "group", "song_id"]).select(
+        "k", F.pow(F.col("play_count") - F.col("mean"), 2).alias("d")
+    )
+    return dist.groupBy("k").agg(F.sum("d").alias("sse")).select(F.col("k").cast("int").alias("k"), "sse")
 
 
 def _group_cells(block: DataFrame, groups: DataFrame) -> DataFrame:

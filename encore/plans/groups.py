@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators.datasets import load_listening, prune_plays
-from encore.operators.groups import drill, elbow, kmeans_groups, profiles, recommend_by_group_mean, user_vectors
+from encore.operators.groups import drill, elbow, kmeans_groups, profiles, recommend_by_group_mean
 from encore.operators.matrix import dense_block
-from encore.session import ensure_checkpoint_dir, output_path
+from encore.session import ensure_checkpoint_dir, ensure_package_on_workers, output_path
 from encore.sources.sinks import read_back, write_table
 
 DEFAULT_GROUPS = 10
@@ -26,11 +26,13 @@ def block_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_groups(block: DataFrame, k: int = DEFAULT_GROUPS, seed: int = 7) -> DataFrame:
-    return kmeans_groups(user_vectors(block), k, seed)
+    ensure_package_on_workers(block.sparkSession)
+    return kmeans_groups(block, k, seed)
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-group squared distance of k-means for k = 2, 6, ..., 46."""
+    ensure_package_on_workers(spark)
     return elbow(block_cells(spark, data_dir))
 
 
@@ -39,6 +41,7 @@ def user_groups_kmeans(
 ) -> DataFrame:
     """Group the block users into ``k`` taste groups; writes the elbow and group tables."""
     block = block_cells(spark, data_dir)
+    ensure_package_on_workers(spark)
     write_table(elbow(block), output_path(spark, out_dir, "user_groups/elbow"))
     path = output_path(spark, out_dir, "user_groups/groups")
     write_table(learned_groups(block, k), path)
