@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators.datasets import DEFAULT_N_SONGS, DEFAULT_N_USERS, load_listening, prune_plays
-from encore.operators.predictors import fit_baselines, fold_rmse, score_baselines
+from encore.operators.predictors import fit_baselines, fold_rmse, score_baselines, score_normal
 from encore.operators.splits import assign_folds, assign_parts, common_keys, per_model_train
 from encore.plans.sql_common import CLEAN_TABLES, PRUNED_TABLES
 
@@ -41,6 +41,12 @@ def cv_baseline_only(spark: SparkSession, data_dir: str, rounds: int = 10) -> Da
     return fold_rmse(score_baselines(ratings, mu, b_user, b_song))
 
 
+def cv_normal_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold RMSE of random draws from a normal law fitted to the training ratings."""
+    ratings = assign_folds(pruned(spark, data_dir))
+    return fold_rmse(score_normal(ratings, per_model_train(ratings)))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _PARTS = f"""
@@ -109,3 +115,18 @@ select fold, sqrt(avg((rating - pred) * (rating - pred))) as rmse, count(*) as n
 
 
 CV_BASELINE_ONLY_SQL = baseline_sql()
+
+
+CV_NORMAL_PREDICTOR_SQL = f"""
+with {CLEAN_TABLES}, {PRUNED_TABLES}, {_RATINGS},
+law as (select m.model, avg(r.rating) as mu, stddev_pop(r.rating) as sigma
+        from ratings r, (values (0), (1), (2)) m(model) where r.fold <> m.model group by m.model),
+draws as (
+  select r.fold, r.rating, l.mu, l.sigma,
+         (cast(('0x' || substr(md5('normal1|' || r.user_id || '|' || r.song_id), 1, 8)) as bigint) + 0.5)
+           / 4294967296.0 as u1,
+         cast(('0x' || substr(md5('normal2|' || r.user_id || '|' || r.song_id), 1, 8)) as bigint) / 4294967296.0 as u2
+  from ratings r join law l on l.model = r.fold),
+scored as (select fold, rating,
+                  least(greatest(mu + sigma * sqrt(-2 * ln(u1)) * cos(2 * pi() * u2), 0), 9) as pred from draws)
+select fold, sqrt(avg((rating - pred) * (rating - pred))) as rmse, count(*) as n_test from scored group by fold"""

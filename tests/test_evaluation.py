@@ -12,6 +12,7 @@ CHECKED = [
     (evaluation.split_common_keys, evaluation.SPLIT_COMMON_KEYS_SQL),
     (evaluation.cv_folds, evaluation.CV_FOLDS_SQL),
     (evaluation.cv_baseline_only, evaluation.CV_BASELINE_ONLY_SQL),
+    (evaluation.cv_normal_predictor, evaluation.CV_NORMAL_PREDICTOR_SQL),
 ]
 
 
