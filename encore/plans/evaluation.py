@@ -7,10 +7,14 @@ gives the same answer on any cluster layout.
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from encore.functions.ordinals import dense_positions
+from encore.functions.ranking import top_n
 from encore.operators.datasets import DEFAULT_N_SONGS, DEFAULT_N_USERS, load_listening, prune_plays
-from encore.operators.predictors import fit_baselines, fold_rmse, score_baselines, score_normal
+from encore.operators.predictors import clip_rating, fit_baselines, fold_rmse, score_baselines, score_normal
 from encore.operators.splits import assign_folds, assign_parts, common_keys, per_model_train
 from encore.plans.sql_common import CLEAN_TABLES, PRUNED_TABLES
 
@@ -47,6 +51,47 @@ def cv_normal_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_rmse(score_normal(ratings, per_model_train(ratings)))
 
 
+def _als_fold_scores(ratings: DataFrame, rank: int = 20, reg: float = 0.1) -> DataFrame:
+    """Held-out ratings predicted by an explicit ALS model per fold; unknown pairs get the train mean."""
+    users = dense_positions(ratings, "user_id", "u")
+    songs = dense_positions(ratings, "song_id", "s")
+    cells = ratings.join(users, "user_id").join(songs, "song_id").checkpoint(eager=True)
+    scored = []
+    for fold in sorted(r["fold"] for r in cells.select("fold").distinct().collect()):
+        train = cells.where(F.col("fold") != fold)
+        mu = train.agg(F.avg("rating")).first()[0]
+        model = ALS(rank=rank, regParam=reg, maxIter=10, seed=42, userCol="u", itemCol="s",
+                    ratingCol="rating", coldStartStrategy="nan").fit(train.withColumn("rating", F.col("rating").cast("float")))
+        pred = model.transform(cells.where(F.col("fold") == fold))
+        scored.append(pred.select("fold", "user_id", "song_id", "rating", F.when(
+            F.isnan("prediction"), F.lit(mu)).otherwise(clip_rating(F.col("prediction"))).alias("prediction")))
+    out = scored[0]
+    for more in scored[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def rating_predictor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean three-fold test RMSE of the built rating predictors, best first.
+
+    Predictors: the user-and-song bias model, random draws from the training
+    normal law, and an explicit ALS factor model (rank 20).
+    """
+    ratings = assign_folds(pruned(spark, data_dir)).checkpoint(eager=True)
+    mu, b_user, b_song = fit_baselines(per_model_train(ratings))
+    results = {
+        "baseline_only": fold_rmse(score_baselines(ratings, mu, b_user, b_song)),
+        "normal_predictor": fold_rmse(score_normal(ratings, per_model_train(ratings))),
+        "als_factorisation": fold_rmse(_als_fold_scores(ratings)),
+    }
+    rows = None
+    for name, per_fold in results.items():
+        mean = per_fold.agg(F.avg("rmse").alias("test_rmse")).select(F.lit(name).alias("algorithm"), "test_rmse")
+        rows = mean if rows is None else rows.unionByName(mean)
+    ranked = top_n(rows, len(results), [F.asc("test_rmse"), F.asc("algorithm")], "position")
+    return ranked.select(F.col("position").cast("int").alias("position"), "algorithm", "test_rmse")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _PARTS = f"""

@@ -30,3 +30,14 @@ def test_parts_cover_every_play_once(spark, sf0001):
     shares = {r["part"]: r["count"] / total for r in parts.groupBy("part").count().collect()}
     assert set(shares) <= {"train", "validation", "test"}
     assert 0.6 < shares["train"] < 0.85
+
+
+def test_predictor_benchmark_table(spark, sf0001):
+    rows = evaluation.rating_predictor_benchmark(spark, sf0001).orderBy("position").collect()
+    assert [r["position"] for r in rows] == [1, 2, 3]
+    assert {r["algorithm"] for r in rows} == {"baseline_only", "normal_predictor", "als_factorisation"}
+    assert all(r["test_rmse"] >= 0 for r in rows)
+    assert [r["test_rmse"] for r in rows] == sorted(r["test_rmse"] for r in rows)
+    base = {r["fold"]: r["rmse"] for r in evaluation.cv_baseline_only(spark, sf0001).collect()}
+    got = next(r["test_rmse"] for r in rows if r["algorithm"] == "baseline_only")
+    assert abs(got - sum(base.values()) / len(base)) < 1e-9
