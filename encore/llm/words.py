@@ -1,19 +1,18 @@
 """Words of a text: runs of anything but ASCII white space, found and hashed in Arrow batches.
 
-``bytes.lower`` changes A-Z only and ``bytes.split`` cuts at exactly the six
-ASCII blanks (space and U+0009 to U+000D), so both follow the word rule of this
-package without a regular expression.
+``bytes.lower`` changes A-Z only, and the blanks are the six of ASCII (space and
+U+0009 to U+000D), so no regular expression is needed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from encore.session import ensure_package_on_workers
 
@@ -25,25 +24,56 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
-class _Hashes(dict):
-    """Hashes of words seen before: most words of a text are frequent ones."""
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Spread 64-bit keys evenly over all bits (the finaliser of the splitmix64 generator)."""
+    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> np.uint64(31))
+
+
+_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
+_BASE = 0x9E3779B97F4A7C15
+_SLICE = 1 << 16
+
 
-    MOST = 1 << 18
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd base and of its inverse, modulo 2 ** 64."""
+    inverse = pow(_BASE, -1, 1 << 64)
+    return tuple(np.cumprod(np.full(size, base, np.uint64)) for base in (_BASE, inverse))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.MOST:
-            self.clear()
-        self[word] = value = xxh3_64_intdigest(word)
-        return value
 
+def _slices(text: bytes) -> Iterator[bytes]:
+    """The text in slices that end at a space, of about 64 KB unless one word is longer."""
+    start = 0
+    while len(text) - start > _SLICE:
+        cut = text.rfind(b" ", start + 1, start + _SLICE)
+        cut = cut if cut > 0 else text.find(b" ", start + _SLICE)
+        if cut < 0:
+            break
+        yield text[start:cut]
+        start = cut
+    yield text[start:]
 
-_HASHES = _Hashes()
 
+def word_hashes(text: bytes, lower: bool = True) -> np.ndarray:
+    """64-bit hashes of the words of one UTF-8 text in text order, A-Z lower-cased unless ``lower`` is off.
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """64-bit hashes of the words of one UTF-8 text, A-Z lower-cased, in text order."""
-    words = text.lower().split()
-    return np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    A word's hash is a polynomial in its bytes, taken for all words of a slice
+    at once as differences of one running sum.
+    """
+    parts = []
+    for part in _slices(text):
+        data = np.frombuffer(b" " + (part.lower() if lower else part) + b" ", np.uint8)
+        size = max(len(data), _SLICE + 2)
+        power, inverse = _powers(1 << (size - 1).bit_length())
+        sums = np.cumsum(_BYTE[data] * power[: len(data)])
+        blanks = np.flatnonzero(_BLANK[data])
+        word = np.diff(blanks) > 1
+        before, last = blanks[:-1][word], blanks[1:][word] - 1
+        parts.append(mixed((sums[last] - sums[before]) * inverse[before]))
+    return parts[0] if len(parts) == 1 else np.concatenate(parts)
 
 
 def distinct(keys: np.ndarray) -> np.ndarray:
@@ -52,13 +82,6 @@ def distinct(keys: np.ndarray) -> np.ndarray:
     return keys[np.concatenate(([True], keys[1:] != keys[:-1]))] if len(keys) else keys
 
 
-def mixed(keys: np.ndarray) -> np.ndarray:
-    """Spread 64-bit keys evenly over all bits (the finaliser of the splitmix64 generator)."""
-    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return keys ^ (keys >> np.uint64(31))
-
-
 def windows(hashes: np.ndarray, n: int) -> np.ndarray:
     """One 64-bit key for each run of ``n`` consecutive words, in text order."""
     count = len(hashes) - n + 1
