@@ -171,14 +171,14 @@ def identify_languages(docs: DataFrame, network: Network | None, keep: list[str]
         if not ready:
             ready.append(Classifier(network))
         languages, scores = ready[0].predict(texts)
-        return {"guess": languages, "guess_score": scores}
+        return {"_guess": languages, "_guess_score": scores}
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    found = map_texts(docs.select(*keep, lettered, F.col("text").alias("_body")), [*keep, "lettered"], "guess string, guess_score double", rows, "_body")
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_lettered")
+    found = map_texts(docs.select(*keep, lettered, F.col("text").alias("_body")), [*keep, "_lettered"], "_guess string, _guess_score double", rows, "_body")
     return found.select(
         *keep,
-        F.when(F.col("lettered"), F.col("guess")).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(F.col("lettered"), F.col("guess_score")).otherwise(0.0).alias("score"),
+        F.when(F.col("_lettered"), F.col("_guess")).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(F.col("_lettered"), F.col("_guess_score")).otherwise(0.0).alias("score"),
     )
 
 

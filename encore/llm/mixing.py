@@ -214,10 +214,11 @@ def mixed_texts(docs: DataFrame, how: Mixture = Mixture()) -> DataFrame:
 
     A document taken whole keeps its text; otherwise the text holds the taken
     words with the white space after them, in order, and ``n_chars`` (if there
-    is such a column) its new length.  Rows equal in doc_id and text are one
-    document here.
+    is such a column) its new length.  Rows equal in doc_id and text share the
+    parts drawn for one of them.
     """
-    rows, pieces = mix_documents(docs.dropDuplicates(["doc_id", "text"]), how)
+    rows, pieces = mix_documents(docs, how)
+    rows = rows.groupBy("doc_id", "text_key", "size").agg(F.min("row_id").alias("row_id"))
     taken = (
         pieces.groupBy("row_id", "pass")
         .agg(F.sum("n_words").alias("words"), F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans"))
@@ -234,7 +235,7 @@ def mixed_texts(docs: DataFrame, how: Mixture = Mixture()) -> DataFrame:
         "",
     )
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    out = docs.dropDuplicates(["doc_id", "text"]).join(taken, same)
+    out = docs.join(taken, same)
     out = out.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
