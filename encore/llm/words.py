@@ -93,6 +93,13 @@ def windows(hashes: np.ndarray, n: int) -> np.ndarray:
     return mixed(keys)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches: what is worked out for all texts of a batch has to fit in memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_texts(
     docs: DataFrame,
     keep: list[str],
@@ -113,7 +120,7 @@ def map_texts(
         out = out.add(field)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             made = rows(batch.column("_text").to_pylist())
             columns = [batch.column(c) for c in keep] + [pa.array(made[f.name]) for f in added]
             yield pa.RecordBatch.from_arrays(columns, names=[*keep, *added.names])
