@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from encore.llm.words import small_batches
 from encore.session import ensure_checkpoint_dir, ensure_package_on_workers
 from encore.sources.tables import table_path
 
@@ -54,7 +56,7 @@ class WordTokens(dict):
         self.mark = self._ids(self.MARK)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
         """Encode new stretches in one call, with a mark of one token between them."""
@@ -67,14 +69,15 @@ class WordTokens(dict):
         starts, ends = [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), len(data)]
         self.update((w, data[a:b]) for w, a, b in zip(words, starts, ends, strict=True))
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text; the stretches that are new are encoded together."""
+        words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self) > self.MOST:
             self.clear()
-        new = [w for w in dict.fromkeys(words) if w not in self]
+        new = [w for w in set(chain.from_iterable(words)) if w not in self]
         for start in range(0, len(new), 1000):
             self._learn(new[start : start + 1000])
-        return b"".join(map(self.__getitem__, words))
+        return (b"".join(map(self.__getitem__, part)) for part in words)
 
 
 @lru_cache(maxsize=1)
@@ -96,10 +99,10 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, kee
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _word_tokens(definition)
-        for batch in batches:
+        for batch in small_batches(batches):
             at, piece, length, crc, ids = [], [], [], [], []
-            for k, text in enumerate(batch.column("text").to_pylist()):
-                data = tokens.encode(text or "") + SEPARATOR
+            for k, data in enumerate(tokens.encode([text or "" for text in batch.column("text").to_pylist()])):
+                data += SEPARATOR
                 for n, begin in enumerate(range(0, len(data), step)):
                     part = data[begin : begin + step]
                     at.append(k)
