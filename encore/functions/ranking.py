@@ -1,10 +1,9 @@
 """Top-n selection with a fixed total order.
 
 Every ranking ends its order with unique key columns, so ties never depend on
-partitioning.  ``top_n`` is written as ``row_number() over (order by ...) <= n``;
-Spark plans this as ``TakeOrderedAndProject`` below the window (each task keeps
-its own n best rows, then n * tasks rows are merged), so no full sort of the
-input and no single-partition window over raw rows happens.
+partitioning.  ``top_n`` sorts with a limit, which Spark plans as
+``TakeOrderedAndProject`` for any ``n``: each task keeps its own n best rows and
+only those are merged.  The ranks are then numbered over the n rows that are left.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest key list hinted for broadcast by row count; beyond it Spark's own
-# size estimate and adaptive execution decide the join strategy.
-BROADCAST_ROW_BOUND = 2_000_000
+# Largest key list hinted for broadcast: a row of ids takes about 100 bytes, so
+# 10 MB.  Beyond it Spark's own size estimate and adaptive execution decide.
+BROADCAST_ROW_BOUND = 100_000
 
 
 def _cols(order: Sequence[str | Column]) -> list[Column]:
@@ -25,8 +24,8 @@ def _cols(order: Sequence[str | Column]) -> list[Column]:
 
 def top_n(df: DataFrame, n: int, order: Sequence[str | Column], rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of ``df`` under ``order`` with a 1-based ``rank_col``."""
-    w = Window.orderBy(*_cols(order))
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+    best = df.orderBy(*_cols(order)).limit(n)
+    return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*_cols(order))))
 
 
 def top_n_per_group(

@@ -16,7 +16,7 @@ from encore.functions.ranking import top_n
 from encore.operators.datasets import DEFAULT_N_SONGS, DEFAULT_N_USERS, load_listening, prune_plays
 from encore.operators.predictors import clip_rating, fit_baselines, fold_rmse, score_baselines, score_normal
 from encore.operators.splits import assign_folds, assign_parts, common_keys, per_model_train
-from encore.plans.sql_common import CLEAN_TABLES, PRUNED_TABLES
+from encore.plans.sql_common import CLEAN_TABLES, PRUNED_TABLES, RATED_TABLES
 
 
 def pruned(spark: SparkSession, data_dir: str, n_songs: int = DEFAULT_N_SONGS, n_users: int = DEFAULT_N_USERS) -> DataFrame:
@@ -33,21 +33,27 @@ def split_common_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_keys(assign_parts(pruned(spark, data_dir)))
 
 
+def fold_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings with their fold: plays without an id or count are dropped before the popularity cuts."""
+    plays = load_listening(spark, data_dir).plays.dropna(subset=["user_id", "song_id", "play_count"])
+    return assign_folds(prune_plays(plays))
+
+
 def cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating of the pruned plays with its cross-validation fold 0, 1 or 2."""
-    return assign_folds(pruned(spark, data_dir))
+    return fold_ratings(spark, data_dir)
 
 
 def cv_baseline_only(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
     """Three-fold RMSE of the user-and-song bias predictor."""
-    ratings = assign_folds(pruned(spark, data_dir)).checkpoint(eager=True)
+    ratings = fold_ratings(spark, data_dir).checkpoint(eager=True)
     mu, b_user, b_song = fit_baselines(per_model_train(ratings), rounds=rounds)
     return fold_rmse(score_baselines(ratings, mu, b_user, b_song))
 
 
 def cv_normal_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-fold RMSE of random draws from a normal law fitted to the training ratings."""
-    ratings = assign_folds(pruned(spark, data_dir))
+    ratings = fold_ratings(spark, data_dir)
     return fold_rmse(score_normal(ratings, per_model_train(ratings)))
 
 
@@ -77,7 +83,7 @@ def rating_predictor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     Predictors: the user-and-song bias model, random draws from the training
     normal law, and an explicit ALS factor model (rank 20).
     """
-    ratings = assign_folds(pruned(spark, data_dir)).checkpoint(eager=True)
+    ratings = fold_ratings(spark, data_dir).checkpoint(eager=True)
     mu, b_user, b_song = fit_baselines(per_model_train(ratings))
     results = {
         "baseline_only": fold_rmse(score_baselines(ratings, mu, b_user, b_song)),
@@ -118,9 +124,9 @@ ratings as (
   select user_id, song_id, play_count as rating,
          cast(floor(3 * cast(('0x' || substr(md5('cv|' || user_id || '|' || song_id), 1, 4)) as integer) / 65536.0)
               as integer) as fold
-  from pruned where play_count is not null)"""
+  from pruned)"""
 
-CV_FOLDS_SQL = f"with {CLEAN_TABLES}, {PRUNED_TABLES}, {_RATINGS} select * from ratings"
+CV_FOLDS_SQL = f"with {CLEAN_TABLES}, {RATED_TABLES}, {_RATINGS} select * from ratings"
 
 
 def baseline_sql(rounds: int = 10) -> str:
@@ -142,7 +148,7 @@ def baseline_sql(rounds: int = 10) -> str:
         steps += [song, user]
         prev_user = f"bu{k}"
     return f"""
-with {CLEAN_TABLES}, {PRUNED_TABLES}, {_RATINGS},
+with {CLEAN_TABLES}, {RATED_TABLES}, {_RATINGS},
 mus as (select m.model, avg(r.rating) as mu from ratings r, (values (0), (1), (2)) m(model)
         where r.fold <> m.model group by m.model),
 train as (select r.user_id, r.song_id, r.rating, m.model, mus.mu
@@ -151,8 +157,7 @@ train as (select r.user_id, r.song_id, r.rating, m.model, mus.mu
 {", ".join(steps)},
 scored as (
   select r.fold, r.rating,
-         case when u.b is null or s.b is null then mus.mu
-              else least(greatest(mus.mu + u.b + s.b, 0), 9) end as pred
+         least(greatest(mus.mu + coalesce(u.b, 0) + coalesce(s.b, 0), 0), 9) as pred
   from ratings r join mus on mus.model = r.fold
   left join bu{rounds} u on u.model = r.fold and u.user_id = r.user_id
   left join bi{rounds} s on s.model = r.fold and s.song_id = r.song_id)
@@ -163,7 +168,7 @@ CV_BASELINE_ONLY_SQL = baseline_sql()
 
 
 CV_NORMAL_PREDICTOR_SQL = f"""
-with {CLEAN_TABLES}, {PRUNED_TABLES}, {_RATINGS},
+with {CLEAN_TABLES}, {RATED_TABLES}, {_RATINGS},
 law as (select m.model, avg(r.rating) as mu, stddev_pop(r.rating) as sigma
         from ratings r, (values (0), (1), (2)) m(model) where r.fold <> m.model group by m.model),
 draws as (

@@ -33,21 +33,27 @@ details as (
   from clean_plays p left join clean_catalogue c on p.song_id = c.song_id)"""
 
 
-def pruned_tables(n_songs: int = 10_000, n_users: int = 10_000) -> str:
-    """CTEs top_songs, top_users and pruned over the clean tables."""
+def pruned_tables(n_songs: int = 10_000, n_users: int = 10_000, plays: str = "clean_plays") -> str:
+    """CTEs top_songs, top_users and pruned over a table of clean plays."""
     return f"""
 top_songs as (
-  select song_id from clean_plays where song_id is not null
+  select song_id from {plays} where song_id is not null
   group by song_id order by count(*) desc, song_id limit {n_songs}),
 top_users as (
-  select user_id from clean_plays
+  select user_id from {plays}
   where user_id is not null and song_id in (select song_id from top_songs)
   group by user_id order by count(*) desc, user_id limit {n_users}),
 pruned as (
-  select ordinal, user_id, song_id, play_count from clean_plays
+  select ordinal, user_id, song_id, play_count from {plays}
   where user_id is not null and song_id is not null
     and song_id in (select song_id from top_songs)
     and user_id in (select user_id from top_users))"""
 
 
 PRUNED_TABLES = pruned_tables()
+
+# Ratings are plays without a missing id or count; the cuts count only those.
+RATED_TABLES = f"""
+rated_plays as (
+  select * from clean_plays where user_id is not null and song_id is not null and play_count is not null),
+{pruned_tables(plays="rated_plays")}"""

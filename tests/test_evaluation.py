@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from encore.functions.ranking import top_n
+from encore.operators.predictors import score_baselines
 from encore.plans import evaluation
 from tests.compare import assert_same_rows, sql_rows
 
@@ -32,6 +35,20 @@ def test_parts_cover_every_play_once(spark, sf0001):
     assert 0.6 < shares["train"] < 0.85
 
 
+def test_missing_bias_counts_zero(spark):
+    rating = spark.createDataFrame([(0, "u", "new", 3), (0, "u", "s", 3)], "fold int, user_id string, song_id string, rating long")
+    mean = spark.createDataFrame([(0, 2.0)], "model int, mu double")
+    of_user = spark.createDataFrame([(0, "u", 0.5)], "model int, user_id string, b_user double")
+    of_song = spark.createDataFrame([(0, "s", 0.25)], "model int, song_id string, b_song double")
+    rows = score_baselines(rating, mean, of_user, of_song).collect()
+    assert {r["song_id"]: r["prediction"] for r in rows} == {"new": 2.5, "s": 2.75}
+
+
+def test_top_n_never_gathers_all_rows(spark, capsys):
+    top_n(spark.range(100_000), 10_000, [F.desc("id")]).explain()
+    assert "TakeOrderedAndProject" in capsys.readouterr().out
+
+
 def test_predictor_benchmark_table(spark, sf0001):
     rows = evaluation.rating_predictor_benchmark(spark, sf0001).orderBy("position").collect()
     assert [r["position"] for r in rows] == [1, 2, 3]
