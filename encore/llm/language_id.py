@@ -149,10 +149,18 @@ def fit_language_id(docs: DataFrame, how: Training = Training()) -> Network | No
     At most ``docs_per_language`` documents of each language are used, those
     with the smallest hashes of doc_id.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
-        "lang", "text", F.xxhash64("doc_id").alias("order")
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # the smallest hashes lie below this share of the hash range, so few rows are left to rank
+    share = F.least(F.lit(1.0), 4 * how.docs_per_language / F.count("*"))
+    shares = labelled.groupBy(F.col("lang").alias("_lang")).agg(share.alias("_share"))
+    place = F.col("order") / float(1 << 64) + 0.5
+    near = (
+        labelled.select("lang", "text", F.xxhash64("doc_id").alias("order"))
+        .join(F.broadcast(shares), F.col("lang") == F.col("_lang"))
+        .where((place <= F.col("_share")) & F.col("text").rlike(r"\p{L}"))
+        .select("lang", "text", "order")
     )
-    rows = top_n_per_group(labelled, how.docs_per_language, ["lang"], ["order"]).collect()
+    rows = top_n_per_group(near, how.docs_per_language, ["lang"], ["order"]).collect()
     rows.sort(key=lambda r: (r["lang"], r["order"], r["text"]))
     return train([r["text"].encode() for r in rows], [r["lang"] for r in rows], how) if rows else None
 
