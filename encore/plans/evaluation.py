@@ -7,12 +7,22 @@ gives the same answer on any cluster layout.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.ordinals import dense_positions
 from encore.functions.ranking import top_n
+from encore.operators.closed_form import (
+    fold_ratings_with_positions,
+    nearest_raters,
+    predict_from_centred,
+    predict_from_raters,
+    predict_from_residuals,
+    predict_slope_one,
+)
 from encore.operators.datasets import DEFAULT_N_SONGS, DEFAULT_N_USERS, load_listening, prune_plays
 from encore.operators.predictors import clip_rating, fit_baselines, fold_rmse, score_baselines, score_normal
 from encore.operators.splits import assign_folds, assign_parts, common_keys, per_model_train
@@ -57,6 +67,62 @@ def cv_normal_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_rmse(score_normal(ratings, per_model_train(ratings)))
 
 
+def cv_slope_one(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold RMSE of slope one: the listener's mean moved by average song-to-song differences."""
+    return fold_rmse(predict_slope_one(fold_ratings_with_positions(fold_ratings(spark, data_dir))))
+
+
+def cv_knn_basic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold RMSE of the weighted mean rating of the 40 most similar listeners."""
+    data = fold_ratings_with_positions(fold_ratings(spark, data_dir))
+    return fold_rmse(predict_from_raters(data, nearest_raters(data)))
+
+
+def cv_knn_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold RMSE of neighbour prediction on ratings centred by each listener's mean."""
+    data = fold_ratings_with_positions(fold_ratings(spark, data_dir))
+    return fold_rmse(predict_from_centred(data, nearest_raters(data)))
+
+
+def cv_knn_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold RMSE of neighbour prediction on ratings standardised per listener."""
+    data = fold_ratings_with_positions(fold_ratings(spark, data_dir))
+    return fold_rmse(predict_from_centred(data, nearest_raters(data), standardised=True))
+
+
+def cv_knn_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold RMSE of neighbour prediction on residuals from listener and song biases."""
+    data = fold_ratings_with_positions(fold_ratings(spark, data_dir))
+    return fold_rmse(predict_from_residuals(data, nearest_raters(data)))
+
+
+def _closed_form_rmse(ratings: DataFrame) -> dict[str, DataFrame]:
+    """Fold RMSE of every predictor without random draws; neighbours are searched once for all."""
+    data = fold_ratings_with_positions(ratings)
+    near = nearest_raters(data)
+    return {
+        "baseline_only": fold_rmse(score_baselines(ratings, *fit_baselines(data.train))),
+        "slope_one": fold_rmse(predict_slope_one(data)),
+        "knn_basic": fold_rmse(predict_from_raters(data, near)),
+        "knn_means": fold_rmse(predict_from_centred(data, near)),
+        "knn_zscore": fold_rmse(predict_from_centred(data, near, standardised=True)),
+        "knn_baseline": fold_rmse(predict_from_residuals(data, near)),
+    }
+
+
+def _ranked_by_rmse(results: dict[str, DataFrame]) -> DataFrame:
+    """(position, algorithm, test_rmse): mean RMSE over the folds, best first."""
+    named = [per_fold.select(F.lit(name).alias("algorithm"), "rmse") for name, per_fold in results.items()]
+    rows = reduce(DataFrame.unionByName, named).groupBy("algorithm").agg(F.avg("rmse").alias("test_rmse"))
+    ranked = top_n(rows, len(results), [F.asc("test_rmse"), F.asc("algorithm")], "position")
+    return ranked.select(F.col("position").cast("int").alias("position"), "algorithm", "test_rmse")
+
+
+def cv_exact_predictor_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean three-fold RMSE of the predictors whose result is exactly defined, best first."""
+    return _ranked_by_rmse(_closed_form_rmse(fold_ratings(spark, data_dir).checkpoint(eager=True)))
+
+
 def _als_fold_scores(ratings: DataFrame, rank: int = 20, reg: float = 0.1) -> DataFrame:
     """Held-out ratings predicted by an explicit ALS model per fold; unknown pairs get the train mean."""
     users = dense_positions(ratings, "user_id", "u")
@@ -78,24 +144,16 @@ def _als_fold_scores(ratings: DataFrame, rank: int = 20, reg: float = 0.1) -> Da
 
 
 def rating_predictor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean three-fold test RMSE of the built rating predictors, best first.
+    """Mean three-fold test RMSE of all built rating predictors, best first.
 
-    Predictors: the user-and-song bias model, random draws from the training
-    normal law, and an explicit ALS factor model (rank 20).
+    The exactly defined ones (biases, slope one, four kinds of neighbours), random
+    draws from the training normal law, and an explicit ALS factor model (rank 20).
     """
     ratings = fold_ratings(spark, data_dir).checkpoint(eager=True)
-    mu, b_user, b_song = fit_baselines(per_model_train(ratings))
-    results = {
-        "baseline_only": fold_rmse(score_baselines(ratings, mu, b_user, b_song)),
+    return _ranked_by_rmse(_closed_form_rmse(ratings) | {
         "normal_predictor": fold_rmse(score_normal(ratings, per_model_train(ratings))),
         "als_factorisation": fold_rmse(_als_fold_scores(ratings)),
-    }
-    rows = None
-    for name, per_fold in results.items():
-        mean = per_fold.agg(F.avg("rmse").alias("test_rmse")).select(F.lit(name).alias("algorithm"), "test_rmse")
-        rows = mean if rows is None else rows.unionByName(mean)
-    ranked = top_n(rows, len(results), [F.asc("test_rmse"), F.asc("algorithm")], "position")
-    return ranked.select(F.col("position").cast("int").alias("position"), "algorithm", "test_rmse")
+    })
 
 
 # ---------------------------------------------------------------- reference SQL
