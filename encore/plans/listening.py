@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from encore.functions.ordinals import ordered_positions
 from encore.functions.text import strip_blanks
 from encore.operators import matrix, profile, toplists
+from encore.operators.audit import CATALOGUE_FAULTS, PLAY_FAULTS, catalogue_faults, count_faults, play_faults
 from encore.operators.clean import (
     CATALOGUE_COLUMNS,
     PLAY_COLUMNS,
@@ -26,7 +27,7 @@ from encore.operators.clean import (
 )
 from encore.operators.datasets import DEFAULT_N_SONGS, DEFAULT_N_USERS, load_listening, prune_plays
 from encore.plans.sql_common import BLANKS, CLEAN_TABLES, PRUNED_TABLES
-from encore.session import output_path
+from encore.session import ensure_checkpoint_dir, output_path
 from encore.sources.sinks import read_back, write_table
 from encore.sources.tables import read_play_counts, read_song_catalogue
 
@@ -55,6 +56,17 @@ def duplicate_pairs_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_pairs(read_play_counts(spark, data_dir))
 
 
+def listening_data_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Faulty rows per raw table and kind of fault; writes the faulty plays with their faults for review."""
+    catalogue = read_song_catalogue(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    plays = play_faults(read_play_counts(spark, data_dir), catalogue).checkpoint(eager=True)
+    write_table(plays.where(F.size("faults") > 0), output_path(spark, out_dir, "listening_data_audit/faulty_plays"))
+    return count_faults(plays, "play_counts", PLAY_FAULTS).unionByName(
+        count_faults(catalogue_faults(catalogue), "song_catalogue", CATALOGUE_FAULTS)
+    )
+
+
 def plays_dedup_before_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original order of cleaning: dedup raw pairs, then trim song ids."""
     return dedup_then_trim(read_play_counts(spark, data_dir))
@@ -457,3 +469,34 @@ with {CLEAN_TABLES}, {PRUNED_TABLES}, {BLOCK_TABLES}
 select u.user_id, s.song_id, coalesce(p.play_count, 0) as play_count
 from block_users u cross join block_songs s
 left join pruned p on p.user_id = u.user_id and p.song_id = s.song_id"""
+
+LISTENING_DATA_AUDIT_SQL = f"""
+with plays as (
+  select *, trim(user_id, {BLANKS}) as u, trim(song_id, {BLANKS}) as s from play_counts),
+placed as (
+  select *, row_number() over w as place, first_value(play_count) over w as first_count
+  from plays window w as (partition by u, s order by ordinal)),
+songs as (
+  select *, trim(song_id, {BLANKS}) as s, row_number() over () as pos from song_catalogue),
+listed as (
+  select *, row_number() over w as place, first_value(row(title, release, artist_name, year)) over w as first_song
+  from songs window w as (partition by s order by pos)),
+faults as (
+  select 'play_counts' as table_name, unnest([
+    {{'fault': 'null_id', 'rows': count(*) filter (u is null or s is null)}},
+    {{'fault': 'null_count', 'rows': count(*) filter (play_count is null)}},
+    {{'fault': 'padded_id', 'rows': count(*) filter (u <> user_id or s <> song_id)}},
+    {{'fault': 'repeated_pair', 'rows': count(*) filter (place > 1)}},
+    {{'fault': 'conflicting_pair', 'rows': count(*) filter (place > 1 and play_count is distinct from first_count)}},
+    {{'fault': 'unknown_song', 'rows': count(*) filter (s is not null and s not in (select s from songs))}}]) as f,
+    count(*) as total
+  from placed
+  union all
+  select 'song_catalogue', unnest([
+    {{'fault': 'padded_id', 'rows': count(*) filter (s <> song_id)}},
+    {{'fault': 'repeated_song', 'rows': count(*) filter (place > 1)}},
+    {{'fault': 'conflicting_song', 'rows': count(*) filter (
+        place > 1 and row(title, release, artist_name, year) is distinct from first_song)}}]),
+    count(*)
+  from listed)
+select table_name, f.fault as fault, f.rows as rows, total from faults"""

@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, sql_rows
 CHECKED = [
     (listening.duplicate_pairs_guard, listening.DUPLICATE_PAIRS_SQL),
     (listening.plays_dedup_before_trim, listening.DEDUP_BEFORE_TRIM_SQL),
+    (listening.listening_data_audit, listening.LISTENING_DATA_AUDIT_SQL),
     (listening.table_profile, listening.TABLE_PROFILE_SQL),
     (listening.dataset_stats, listening.DATASET_STATS_SQL),
     (listening.plays_per_song, listening.PLAYS_PER_SONG_SQL),
