@@ -115,6 +115,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, kee
             start = pa.array(np.array(piece, np.int64) * capacity)
             columns = [batch.column("doc_id").take(pa.array(at, pa.int64())), number, start, pa.array(length, pa.int64()), pa.array(crc, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.binary())] * keep_ids, names=names)
+        tokens.clear()  # the worker lives on and later stages need the memory
 
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
