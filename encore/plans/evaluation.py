@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions.ordinals import dense_positions
 from encore.functions.ranking import top_n
 from encore.operators.closed_form import (
+    FoldRatings,
     fold_ratings_with_positions,
     nearest_raters,
     predict_from_centred,
@@ -24,7 +23,8 @@ from encore.operators.closed_form import (
     predict_slope_one,
 )
 from encore.operators.datasets import DEFAULT_N_SONGS, DEFAULT_N_USERS, load_listening, prune_plays
-from encore.operators.predictors import clip_rating, fit_baselines, fold_rmse, score_baselines, score_normal
+from encore.operators.fitted import predict_coclustered, predict_factorised, predict_nonnegative, predict_with_history
+from encore.operators.predictors import fit_baselines, fold_rmse, score_baselines, score_normal
 from encore.operators.splits import assign_folds, assign_parts, common_keys, per_model_train
 from encore.plans.sql_common import CLEAN_TABLES, PRUNED_TABLES, RATED_TABLES
 
@@ -96,9 +96,28 @@ def cv_knn_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_rmse(predict_from_residuals(data, nearest_raters(data)))
 
 
-def _closed_form_rmse(ratings: DataFrame) -> dict[str, DataFrame]:
-    """Fold RMSE of every predictor without random draws; neighbours are searched once for all."""
-    data = fold_ratings_with_positions(ratings)
+def cv_matrix_factorisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold RMSE of biases plus 100 factors."""
+    return fold_rmse(predict_factorised(fold_ratings_with_positions(fold_ratings(spark, data_dir))))
+
+
+def cv_factorisation_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold RMSE of biases plus 20 factors that also draw on which songs a listener rated."""
+    return fold_rmse(predict_with_history(fold_ratings_with_positions(fold_ratings(spark, data_dir))))
+
+
+def cv_nonnegative_factorisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold RMSE of 15 factors without negative entries."""
+    return fold_rmse(predict_nonnegative(fold_ratings_with_positions(fold_ratings(spark, data_dir))))
+
+
+def cv_coclustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-fold RMSE of three listener clusters by three song clusters."""
+    return fold_rmse(predict_coclustered(fold_ratings_with_positions(fold_ratings(spark, data_dir))))
+
+
+def _closed_form_rmse(ratings: DataFrame, data: FoldRatings) -> dict[str, DataFrame]:
+    """Fold RMSE of every exactly defined predictor; neighbours are searched once for all."""
     near = nearest_raters(data)
     return {
         "baseline_only": fold_rmse(score_baselines(ratings, *fit_baselines(data.train))),
@@ -120,39 +139,20 @@ def _ranked_by_rmse(results: dict[str, DataFrame]) -> DataFrame:
 
 def cv_exact_predictor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean three-fold RMSE of the predictors whose result is exactly defined, best first."""
-    return _ranked_by_rmse(_closed_form_rmse(fold_ratings(spark, data_dir).checkpoint(eager=True)))
-
-
-def _als_fold_scores(ratings: DataFrame, rank: int = 20, reg: float = 0.1) -> DataFrame:
-    """Held-out ratings predicted by an explicit ALS model per fold; unknown pairs get the train mean."""
-    users = dense_positions(ratings, "user_id", "u")
-    songs = dense_positions(ratings, "song_id", "s")
-    cells = ratings.join(users, "user_id").join(songs, "song_id").checkpoint(eager=True)
-    scored = []
-    for fold in sorted(r["fold"] for r in cells.select("fold").distinct().collect()):
-        train = cells.where(F.col("fold") != fold)
-        mu = train.agg(F.avg("rating")).first()[0]
-        model = ALS(rank=rank, regParam=reg, maxIter=10, seed=42, userCol="u", itemCol="s",
-                    ratingCol="rating", coldStartStrategy="nan").fit(train.withColumn("rating", F.col("rating").cast("float")))
-        pred = model.transform(cells.where(F.col("fold") == fold))
-        scored.append(pred.select("fold", "user_id", "song_id", "rating", F.when(
-            F.isnan("prediction"), F.lit(mu)).otherwise(clip_rating(F.col("prediction"))).alias("prediction")))
-    out = scored[0]
-    for more in scored[1:]:
-        out = out.unionByName(more)
-    return out
+    ratings = fold_ratings(spark, data_dir).checkpoint(eager=True)
+    return _ranked_by_rmse(_closed_form_rmse(ratings, fold_ratings_with_positions(ratings)))
 
 
 def rating_predictor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean three-fold test RMSE of all built rating predictors, best first.
-
-    The exactly defined ones (biases, slope one, four kinds of neighbours), random
-    draws from the training normal law, and an explicit ALS factor model (rank 20).
-    """
+    """Mean three-fold test RMSE of all eleven rating predictors, best first."""
     ratings = fold_ratings(spark, data_dir).checkpoint(eager=True)
-    return _ranked_by_rmse(_closed_form_rmse(ratings) | {
+    data = fold_ratings_with_positions(ratings)
+    return _ranked_by_rmse(_closed_form_rmse(ratings, data) | {
         "normal_predictor": fold_rmse(score_normal(ratings, per_model_train(ratings))),
-        "als_factorisation": fold_rmse(_als_fold_scores(ratings)),
+        "matrix_factorisation": fold_rmse(predict_factorised(data)),
+        "factorisation_implicit": fold_rmse(predict_with_history(data)),
+        "nonnegative_factorisation": fold_rmse(predict_nonnegative(data)),
+        "coclustering": fold_rmse(predict_coclustered(data)),
     })
 
 
