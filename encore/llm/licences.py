@@ -93,10 +93,8 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     scanned each; an empty table gives an empty result.
     """
     lines = F.transform(F.split("text", "\n"), lambda line, k: F.struct((k + 1).alias("line"), line.alias("body")))
-    # every notice names a license; other lines need no digest
-    noted = F.filter(lines, lambda x: F.lower(x["body"]).rlike("licen[cs]"))
     whole = F.array(F.struct(F.lit(0).alias("line"), F.col("text").alias("body")))
-    units = docs.select("doc_id", F.explode(F.concat(whole, F.coalesce(noted, F.array().cast(_UNITS)))).alias("unit"))
+    units = docs.select("doc_id", F.explode(F.concat(whole, F.coalesce(lines, F.array().cast(_UNITS)))).alias("unit"))
     digests = units.select("doc_id", "unit.line", F.sha2(canonical(F.col("unit.body")), 256).alias("digest"))
     named = known.select(F.col("digest").alias("_digest"), "license_id", "form")
     found = digests.join(F.broadcast(named), F.col("digest") == F.col("_digest"), "left").drop("_digest")

@@ -226,6 +226,19 @@ def test_licences_in_other_dress(spark, empty):
     assert licences.scan_licences(empty, licences.known_licences(spark)).count() == 0
 
 
+def test_every_known_notice_is_found(spark):
+    notices = [
+        (name, form.format(article + title))
+        for name, titles in licences.NAMES.items()
+        for title in titles
+        for form in licences.FORMS
+        for article in ("", "the ")
+    ]
+    table = spark.createDataFrame([(k, f"Intro.\n{notice}.\nMore.") for k, (_, notice) in enumerate(notices)], "doc_id long, text string")
+    found = licences.scan_licences(table, licences.known_licences(spark)).where("line > 0").collect()
+    assert sorted((r["doc_id"], r["line"], r["license_id"]) for r in found) == [(k, 2, name) for k, (name, _) in enumerate(notices)]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     field = "array<struct<name:string,value:string>>"
     a, b = [("ETag", '"a"'), ("Date", "1")], [("etag", 'W/"a"'), ("Date", "2"), ("X-Other", "no")]
