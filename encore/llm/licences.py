@@ -58,6 +58,8 @@ FORMS = (
 
 _COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(copyright\s*(\(c\)|©|<|\[|\d{4})|\(c\)\s*(<|\[|\d{4})|©|all rights reserved).*$"
 
+_LAST_TERM = "END OF TERMS AND CONDITIONS"
+
 _UNITS = "array<struct<line:int,body:string>>"
 
 
@@ -71,8 +73,9 @@ def canonical(text: Column) -> Column:
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """digest, license_id, form: the licence texts of this package and all forms of notices."""
-    texts = [(p.stem, "text", p.read_text(encoding="utf-8")) for p in sorted(Path(__file__).with_name("licence_texts").glob("*.txt"))]
-    untitled = [(name, form, text.split("\n", 1)[1]) for name, form, text in texts]  # copies often lack the title line
+    texts = [(p.stem, "text", p.read_text(encoding="utf-8").strip()) for p in sorted(Path(__file__).with_name("licence_texts").glob("*.txt"))]
+    texts += [(name, form, "".join(text.partition(_LAST_TERM)[:2])) for name, form, text in texts]  # copies often lack the appendix
+    untitled = [(name, form, text.split("\n", 1)[1]) for name, form, text in texts]  # and the title line
     notices = [
         (name, "notice", form.format(article + title))
         for name, titles in NAMES.items()

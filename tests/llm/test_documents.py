@@ -239,6 +239,18 @@ def test_every_known_notice_is_found(spark):
     assert sorted((r["doc_id"], r["line"], r["license_id"]) for r in found) == [(k, 2, name) for k, (name, _) in enumerate(notices)]
 
 
+def test_long_licence_texts_are_found_whole_and_without_appendix(spark):
+    folder = licences.Path(licences.__file__).with_name("licence_texts")
+    names = sorted({*licences.NAMES, "CC0-1.0"} - {"CC-BY-4.0", "CC-BY-NC-4.0"})
+    texts = {name: (folder / f"{name}.txt").read_text() for name in names}
+    cut = {name: text[: text.index("END OF TERMS") + 27] for name, text in texts.items() if "END OF TERMS" in text}
+    assert sorted(cut) == ["Apache-2.0", "GPL-2.0", "GPL-3.0"]
+    rows = [(name, text.replace("\n", "\r\n")) for name, text in [*texts.items(), *cut.items()]]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), licences.known_licences(spark))
+    whole = found.where("line = 0").collect()
+    assert len(whole) == len(rows) and all(r["license_id"] == r["doc_id"] for r in whole)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     field = "array<struct<name:string,value:string>>"
     a, b = [("ETag", '"a"'), ("Date", "1")], [("etag", 'W/"a"'), ("Date", "2"), ("X-Other", "no")]
