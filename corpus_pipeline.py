@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
-``STAGES`` lists the steps in order.  Each takes (spark, docs, data_dir) and
-returns the documents that it lets through, with the columns of ``docs``; the last
-one returns where each piece of a document lies in the training sequences.
+``STAGES`` lists the steps in order.  Each takes (spark, docs, data_dir), with
+``docs`` as read from Parquet files, and returns the documents that it lets
+through, with the columns of ``docs``; the last one returns where each piece of a
+document lies in the training sequences.
 """
 
 from __future__ import annotations
@@ -21,9 +22,13 @@ from encore.sources.tables import table_path
 LEAST_LANGUAGE_SCORE = 0.3
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    gone = rejected.select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``: a number of its own for each stored row, the same on every read."""
+    files = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame([(name, k) for k, name in enumerate(files)], "_name string, _file long")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_index"))
+    row = F.shiftleft("_file", 40) + F.col("_index")
+    return placed.join(F.broadcast(numbers), F.col("_path") == F.col("_name")).select(*docs.columns, row.alias("_row"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,12 +40,15 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the weighed quality rules find good."""
-    return _without(docs, judge_documents(docs, ["doc_id"]).where(~F.col("kept")))
+    rows = _numbered(docs)
+    gone = judge_documents(rows, ["_row"]).where(~F.col("kept")).select(F.col("_row").alias("_gone"))
+    return rows.join(gone, F.col("_row") == F.col("_gone"), "left_anti").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    found = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
