@@ -46,9 +46,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    found = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+    """One document of each group of near duplicates, the one with the smallest doc_id."""
+    rows = _numbered(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_member"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("_unnamed"), "doc_id", F.xxhash64(*docs.columns).alias("_hash"), "_row")
+    ranked = rows.select("_row", order.alias("_order")).join(groups, F.col("_row") == F.col("_member"))
+    first = ranked.groupBy("component_id").agg(F.min("_order").alias("_first")).select(F.col("_first._row").alias("_kept"))
+    return rows.join(first, F.col("_row") == F.col("_kept"), "left_semi").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

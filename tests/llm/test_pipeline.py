@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from encore.llm.stored import stored
@@ -25,3 +26,13 @@ def test_quality_judges_each_row_by_its_own_text(spark):
     out = corpus_pipeline.good_quality(spark, docs, "")
     assert out.columns == docs.columns
     assert Counter(map(tuple, out.collect())) == Counter(good)
+
+
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = map(prose, range(4))
+    rows = [(5, a, "x"), (5, a, "x"), (None, b, "x"), (None, b, "x"), (3, c, "x"), (6, c + " more", "x"), (6, d, "x"), (None, c, "x")]
+    docs = stored(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    out = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert out.columns == docs.columns
+    assert Counter(map(tuple, out.collect())) == Counter([(5, a, "x"), (None, b, "x"), (3, c, "x"), (6, d, "x")])
+    assert corpus_pipeline.one_of_each_group(spark, stored(docs.where(F.lit(False))), "").count() == 0
