@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.ranking import top_n_per_group
@@ -143,8 +143,56 @@ class Classifier:
         return [self.network.languages[k] for k in best], np.clip(summed[np.arange(len(best)), best], 0, 1)
 
 
-def fit_language_id(docs: DataFrame, how: Training = Training()) -> Network | None:
-    """A network fitted to ``docs`` (doc_id, text, lang), or None if no document has both text and label.
+@dataclass(frozen=True)
+class ByteGroups:
+    """Groups of three bytes that texts of a language hold, sorted, and the share of others from which a text is foreign."""
+
+    known: np.ndarray
+    bound: float
+
+
+def byte_groups(text: bytes) -> np.ndarray:
+    """All groups of three bytes around a letter, as numbers."""
+    data = np.frombuffer(b" " + text.translate(_FOLD) + b" ", np.uint8).astype(np.int32)
+    return ((data[:-2] << 16) + (data[1:-1] << 8) + data[2:])[data[1:-1] != 32]
+
+
+def _share(count: int, groups: np.ndarray) -> float:
+    return count / (len(groups) + 20)  # short texts get the benefit of the doubt
+
+
+def learn_byte_groups(texts: Iterable[bytes]) -> ByteGroups:
+    """What texts of one language have in common.
+
+    Each text is compared with all others; twice the share of new groups that 99
+    percent of them stay under is the bound, so few or varied texts make it loose.
+    """
+    each = [byte_groups(t) for t in sorted(set(texts))]
+    known, times = np.unique(np.concatenate([np.unique(g) for g in each]), return_counts=True)
+    own = known[times == 1]
+    shares = [_share(np.isin(g, own).sum(), g) for g in each]
+    return ByteGroups(known, max(0.1, 2 * float(np.quantile(shares, 0.99))))
+
+
+class ForeignTexts:
+    """Tells texts that hold too many byte groups unknown to their supposed language."""
+
+    def __init__(self, languages: dict[str, ByteGroups]):
+        self.languages = languages
+        self.bits: dict[str, np.ndarray] = {}
+
+    def __call__(self, text: bytes, language: str) -> bool:
+        if language not in self.bits:
+            table = np.zeros(1 << 24, bool)
+            table[self.languages[language].known] = True
+            self.bits[language] = np.packbits(table, bitorder="little")
+        groups = byte_groups(text)
+        found = (self.bits[language][groups >> 3] >> (groups & 7).astype(np.uint8)) & 1
+        return bool(_share(len(groups) - int(found.sum()), groups) > self.languages[language].bound)
+
+
+def labelled_sample(docs: DataFrame, how: Training = Training()) -> list[Row]:
+    """Labelled documents (lang, text, order) to learn from.
 
     At most ``docs_per_language`` documents of each language are used, those
     with the smallest hashes of doc_id.
@@ -161,24 +209,45 @@ def fit_language_id(docs: DataFrame, how: Training = Training()) -> Network | No
         .select("lang", "text", "order")
     )
     rows = top_n_per_group(near, how.docs_per_language, ["lang"], ["order"]).collect()
-    rows.sort(key=lambda r: (r["lang"], r["order"], r["text"]))
+    return sorted(rows, key=lambda r: (r["lang"], r["order"], r["text"]))
+
+
+def fit_language_id(docs: DataFrame, how: Training = Training()) -> Network | None:
+    """A network fitted to a sample of ``docs`` (doc_id, text, lang), or None if no document has both text and label."""
+    rows = labelled_sample(docs, how)
     return train([r["text"].encode() for r in rows], [r["lang"] for r in rows], how) if rows else None
 
 
-def identify_languages(docs: DataFrame, network: Network | None, keep: list[str]) -> DataFrame:
+def fit_byte_groups(docs: DataFrame, how: Training = Training()) -> dict[str, ByteGroups]:
+    """Byte groups of each labelled language, from the documents that ``fit_language_id`` learns from."""
+    texts: dict[str, list[bytes]] = {}
+    for row in labelled_sample(docs, how):
+        texts.setdefault(row["lang"], []).append(row["text"].encode())
+    return {language: learn_byte_groups(own) for language, own in texts.items()}
+
+
+def identify_languages(
+    docs: DataFrame, network: Network | None, keep: list[str], groups: dict[str, ByteGroups] | None = None
+) -> DataFrame:
     """``keep`` columns of ``docs``, lang_pred and score (its probability).
 
     A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if there is no network.
+    every text if there is no network.  With ``groups``, so is a text that is in
+    none of the languages.
     """
     if network is None:
         return docs.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     ready: list[Classifier] = []
+    foreign = ForeignTexts(groups) if groups else None
 
     def rows(texts: Iterable[bytes]) -> dict:
         if not ready:
             ready.append(Classifier(network))
         languages, scores = ready[0].predict(texts)
+        if foreign:
+            for k, text in enumerate(texts):
+                if foreign(text, languages[k]):
+                    languages[k], scores[k] = UNDETERMINED, 0.0
         return {"_guess": languages, "_guess_score": scores}
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_lettered")

@@ -36,3 +36,20 @@ def test_one_row_of_each_group_stays(spark):
     assert out.columns == docs.columns
     assert Counter(map(tuple, out.collect())) == Counter([(5, a, "x"), (None, b, "x"), (3, c, "x"), (6, d, "x")])
     assert corpus_pipeline.one_of_each_group(spark, stored(docs.where(F.lit(False))), "").count() == 0
+
+
+def test_texts_in_an_unlabelled_language_go_and_short_known_ones_stay(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/documents.parquet").where(r"text rlike '\\p{L}'")
+    foreign = F.col("lang") == "es"
+    short = table.where(~foreign & (F.col("doc_id") % 4 == 0)).select(
+        (-F.col("doc_id") - 1).alias("doc_id"), F.substring_index("text", " ", 8).alias("text"), F.lit(None).cast("string").alias("lang")
+    )
+    own = table.select("doc_id", "text", F.when(~foreign, F.col("lang")).alias("lang"))
+    docs = stored(own.unionByName(short.where(r"text rlike '\\p{L}'")))
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    strange = {r["doc_id"] for r in table.where(foreign).collect()}
+    known = {r["doc_id"] for r in docs.select("doc_id").collect()} - strange
+    brief = {k for k in known if k < 0}
+    assert len(strange & kept) <= 0.05 * len(strange)
+    assert len(brief - kept) <= 0.01 * len(brief)
+    assert len(known - kept) <= 0.01 * len(known)
