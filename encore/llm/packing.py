@@ -11,9 +11,10 @@ their document, so every cell is packed in its own task.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from string import ascii_uppercase
 from zlib import crc32
 
 import numpy as np
@@ -39,58 +40,100 @@ def vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-class WordTokens(dict):
+class WordTokens:
     """Token ids (as little-endian 32-bit bytes) of the stretches of text between spaces.
 
     The vocabulary never joins text across a space, so a text's ids are those of
-    its stretches in a row; most stretches have been seen before.
+    its stretches in a row; most stretches have been seen before.  Nor does it join
+    letters with punctuation or tell capitals apart, so a word is looked up without
+    its first capital and the marks after it.
+
+    The table of known words stays with the worker from task to task.  It has two
+    halves: when the recent one is full it becomes the older one, from which only
+    words that occur again are taken over.
     """
 
     MARK = "\x01"
-    MOST = 1 << 19
+    MARKS = "!#$%&*,.:;?"
+    CAPITALS = frozenset(ascii_uppercase)
+    LONGEST = 64  # characters of a word that is remembered
 
-    def __init__(self, definition: str):
-        super().__init__()
+    def __init__(self, definition: str, special: bool = True, most: int = 1 << 17):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = not special
+        self.most = most
         self.mark = self._ids(self.MARK)
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        apart = [*self._ids("an"), *self._ids("of")]
+        self.folds = [*self._ids("An,")] == [*self._ids("an"), *self._ids(",")]
+        if len(self.mark) != 1 or any([*self._ids(t)] != apart for t in ("an of", " an  of ", "an\nof")):
+            raise ValueError("this vocabulary has tokens for white space or across it")
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new stretches in one call, with a mark of one token between them."""
+        """Encode new words in one call, with a mark of one token between them."""
         ids = self._ids(f" {self.MARK} ".join(words))
         cuts = np.flatnonzero(ids == self.mark[0])
-        if len(cuts) != len(words) - 1:  # a stretch holds the mark itself
-            self.update((w, self._ids(w).tobytes()) for w in words)
+        if len(cuts) != len(words) - 1:  # a word holds the mark itself
+            self.recent.update((w, self._ids(w).tobytes()) for w in words)
             return
         data = ids.tobytes()
         starts, ends = [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), len(data)]
-        self.update((w, data[a:b]) for w, a, b in zip(words, starts, ends, strict=True))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text; the stretches that are new are encoded together."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self) > self.MOST:
-            self.clear()
-        new = [w for w in set(chain.from_iterable(words)) if w not in self]
-        for start in range(0, len(new), 1000):
-            self._learn(new[start : start + 1000])
-        return (b"".join(map(self.__getitem__, part)) for part in words)
+        self.recent.update((w, data[a:b]) for w, a, b in zip(words, starts, ends, strict=True))
+
+    def _look_up(self, words: Iterable[str]) -> None:
+        """Bring the words into the recent half of the table."""
+        new = []
+        for w in set(words).difference(self.recent):
+            if (ids := self.older.get(w)) is None:
+                new.append(w)
+            else:
+                self.recent[w] = ids
+        for start in range(0, len(new), 100):
+            self._learn(new[start : start + 100])
+
+    def _split(self, stretch: str) -> tuple[str, str]:
+        """A stretch as a word to look up and the marks after it."""
+        word = stretch.rstrip(self.MARKS)
+        if not self.folds or not word.isalpha():
+            return stretch, ""
+        if word[0] in self.CAPITALS:
+            return word[0].lower() + word[1:], stretch[len(word) :]
+        return word, stretch[len(word) :]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; the words that are new are encoded together."""
+        stretches = [text.replace("\n", " ").split(" ") for text in texts]
+        split = {s: self._split(s) for s in set(chain.from_iterable(stretches))}
+        if len(self.recent) > self.most:
+            self.older, self.recent = self.recent, {}
+        self._look_up(chain.from_iterable(split.values()))
+        known = self.recent
+        ids = {s: known[word] + known[marks] for s, (word, marks) in split.items()}
+        for word in [w for w, _ in split.values() if len(w) > self.LONGEST]:
+            known.pop(word, None)
+        return [b"".join(map(ids.__getitem__, part)) for part in stretches]
 
 
 @lru_cache(maxsize=1)
-def _word_tokens(definition: str) -> WordTokens:
+def word_tokens(definition: str, special: bool = True) -> WordTokens:
+    """The table of this process, made once and kept."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return WordTokens(definition)
+    return WordTokens(definition, special)
 
 
-def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, keep_ids: bool = False) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, definition: str, capacity: int = CAPACITY, keep_ids: bool = False, special: bool = True
+) -> DataFrame:
     """Documents (doc_id, text) as pieces: doc_id, piece, start, length, ids_crc32 and, if asked for, ids.
 
-    A null or empty text is the separator alone.  ``ids`` holds little-endian
-    32-bit token ids.
+    A null or empty text is the separator alone.  A text of any length is encoded
+    whole and then cut.  ``ids`` holds little-endian 32-bit token ids.  The
+    vocabulary's special strings become their single tokens, as in a plain call of
+    the tokenizer; with ``special`` off they are ordinary text.
     """
     ensure_package_on_workers(docs.sparkSession)
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
@@ -98,7 +141,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, kee
     step = 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _word_tokens(definition)
+        tokens = word_tokens(definition, special)
         for batch in small_batches(batches):
             at, piece, length, crc, ids = [], [], [], [], []
             for k, data in enumerate(tokens.encode([text or "" for text in batch.column("text").to_pylist()])):
@@ -115,7 +158,6 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, kee
             start = pa.array(np.array(piece, np.int64) * capacity)
             columns = [batch.column("doc_id").take(pa.array(at, pa.int64())), number, start, pa.array(length, pa.int64()), pa.array(crc, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.binary())] * keep_ids, names=names)
-        tokens.clear()  # the worker lives on and later stages need the memory
 
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
