@@ -212,31 +212,38 @@ def labelled_sample(docs: DataFrame, how: Training = Training()) -> list[Row]:
     return sorted(rows, key=lambda r: (r["lang"], r["order"], r["text"]))
 
 
-def fit_language_id(docs: DataFrame, how: Training = Training()) -> Network | None:
+def fit_language_id(docs: DataFrame, how: Training = Training(), sample: list[Row] | None = None) -> Network | None:
     """A network fitted to a sample of ``docs`` (doc_id, text, lang), or None if no document has both text and label."""
-    rows = labelled_sample(docs, how)
+    rows = labelled_sample(docs, how) if sample is None else sample
     return train([r["text"].encode() for r in rows], [r["lang"] for r in rows], how) if rows else None
 
 
-def fit_byte_groups(docs: DataFrame, how: Training = Training()) -> dict[str, ByteGroups]:
-    """Byte groups of each labelled language, from the documents that ``fit_language_id`` learns from."""
+def fit_byte_groups(sample: list[Row]) -> dict[str, ByteGroups]:
+    """Byte groups of each labelled language in a ``labelled_sample``."""
     texts: dict[str, list[bytes]] = {}
-    for row in labelled_sample(docs, how):
+    for row in sample:
         texts.setdefault(row["lang"], []).append(row["text"].encode())
     return {language: learn_byte_groups(own) for language, own in texts.items()}
 
 
 def identify_languages(
-    docs: DataFrame, network: Network | None, keep: list[str], groups: dict[str, ByteGroups] | None = None
+    docs: DataFrame,
+    network: Network | None,
+    keep: list[str],
+    groups: dict[str, ByteGroups] | None = None,
+    names: tuple[str, str] = ("lang_pred", "score"),
 ) -> DataFrame:
-    """``keep`` columns of ``docs``, lang_pred and score (its probability).
+    """``keep`` columns of ``docs``, lang_pred and score (its probability), or what ``names`` calls them.
 
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if there is no network.  With ``groups``, so is a text that is in
-    none of the languages.
+    none of the languages.  Texts of any length are judged whole, repeated rows
+    each for themselves; an empty table stays empty.
     """
+    if clash := set(names) & set(keep):
+        raise ValueError(f"columns to keep have the names of results: {sorted(clash)}")
     if network is None:
-        return docs.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(*keep, F.lit(UNDETERMINED).alias(names[0]), F.lit(0.0).alias(names[1]))
     ready: list[Classifier] = []
     foreign = ForeignTexts(groups) if groups else None
 
@@ -251,11 +258,11 @@ def identify_languages(
         return {"_guess": languages, "_guess_score": scores}
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_lettered")
-    found = map_texts(docs.select(*keep, lettered, F.col("text").alias("_body")), [*keep, "_lettered"], "_guess string, _guess_score double", rows, "_body")
+    found = map_texts(docs.select("*", lettered), [*keep, "_lettered"], "_guess string, _guess_score double", rows)
     return found.select(
         *keep,
-        F.when(F.col("_lettered"), F.col("_guess")).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.when(F.col("_lettered"), F.col("_guess_score")).otherwise(0.0).alias("score"),
+        F.when(F.col("_lettered"), F.col("_guess")).otherwise(UNDETERMINED).alias(names[0]),
+        F.when(F.col("_lettered"), F.col("_guess_score")).otherwise(0.0).alias(names[1]),
     )
 
 

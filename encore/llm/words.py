@@ -110,18 +110,20 @@ def map_texts(
     """``keep`` columns of ``docs`` plus the columns that ``rows`` derives from the texts.
 
     ``rows`` receives the UTF-8 bytes of a batch (a null text as ``b""``) and
-    returns one value per text and column of ``schema``.
+    returns one value per text and column of ``schema``.  A text that is kept is
+    sent once.
     """
     ensure_package_on_workers(docs.sparkSession)
-    kept = docs.select(*keep, F.coalesce(F.col(text), F.lit("")).cast("binary").alias("_text"))
-    out = kept.drop("_text").schema
+    kept = docs.select(*keep) if text in keep else docs.select(*keep, F.col(text).alias("_text"))
+    at = keep.index(text) if text in keep else len(keep)
+    out = docs.select(*keep).schema
     added = docs.sparkSession.createDataFrame([], schema).schema
     for field in added:
         out = out.add(field)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            made = rows(batch.column("_text").to_pylist())
+            made = rows(batch.column(at).cast(pa.binary()).fill_null(b"").to_pylist())
             columns = [batch.column(c) for c in keep] + [pa.array(made[f.name]) for f in added]
             yield pa.RecordBatch.from_arrays(columns, names=[*keep, *added.names])
 

@@ -45,7 +45,7 @@ def test_texts_in_an_unlabelled_language_go_and_short_known_ones_stay(spark, sf0
         (-F.col("doc_id") - 1).alias("doc_id"), F.substring_index("text", " ", 8).alias("text"), F.lit(None).cast("string").alias("lang")
     )
     own = table.select("doc_id", "text", F.when(~foreign, F.col("lang")).alias("lang"))
-    docs = stored(own.unionByName(short.where(r"text rlike '\\p{L}'")))
+    docs = stored(own.unionByName(short.where(r"text rlike '\\p{L}'")).withColumns({"score": F.lit(1), "lang_pred": F.lit("x")}))
     kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     strange = {r["doc_id"] for r in table.where(foreign).collect()}
     known = {r["doc_id"] for r in docs.select("doc_id").collect()} - strange
