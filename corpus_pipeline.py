@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.language_id import UNDETERMINED, fit_byte_groups, fit_language_id, identify_languages
+from encore.llm.language_id import UNDETERMINED, fit_byte_groups, fit_language_id, identify_languages, labelled_sample
 from encore.llm.mixing import mixed_texts
 from encore.llm.near_duplicates import near_duplicates
 from encore.llm.packing import pack_pieces, token_pieces, vocabulary
@@ -33,9 +33,11 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; missing language labels are filled in."""
-    found = identify_languages(docs, fit_language_id(docs), docs.columns, fit_byte_groups(docs))
-    sure = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(sure).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    sample = labelled_sample(docs)
+    network = fit_language_id(docs, sample=sample)
+    found = identify_languages(docs, network, docs.columns, fit_byte_groups(sample), ("_language", "_sureness"))
+    sure = (F.col("_language") != UNDETERMINED) & (F.col("_sureness") >= LEAST_LANGUAGE_SCORE)
+    return found.where(sure).withColumn("lang", F.coalesce("lang", "_language")).select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -51,10 +51,10 @@ def test_top_n_never_gathers_all_rows(spark, capsys):
 
 def test_predictor_benchmark_table(spark, sf0001):
     rows = evaluation.rating_predictor_benchmark(spark, sf0001).orderBy("position").collect()
-    assert [r["position"] for r in rows] == list(range(1, 9))
+    assert [r["position"] for r in rows] == list(range(1, 12))
     assert {r["algorithm"] for r in rows} == {
         "baseline_only", "slope_one", "knn_basic", "knn_means", "knn_zscore", "knn_baseline",
-        "normal_predictor", "als_factorisation",
+        "normal_predictor", "matrix_factorisation", "factorisation_implicit", "nonnegative_factorisation", "coclustering",
     }
     assert all(r["test_rmse"] >= 0 for r in rows)
     assert [r["test_rmse"] for r in rows] == sorted(r["test_rmse"] for r in rows)
