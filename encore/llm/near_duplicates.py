@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from encore.llm.blocks import bucket_blocks
 from encore.llm.components import connected_components
-from encore.llm.words import distinct, map_texts, mixed, windows, word_hashes
+from encore.llm.words import distinct, free_memory, map_texts, mixed, windows, word_hashes
 from encore.session import ensure_checkpoint_dir
 from encore.sources.tables import table_path
 
@@ -147,6 +147,8 @@ def _linked(members: DataFrame, how: NearDuplicates) -> DataFrame:
             left = part["at"][part["block"] == a].to_numpy()
             right = left if a == b else part["at"][part["block"] == b].to_numpy()
             found.update(_links(ids, sets, minima, left, right, how))
+        del sets, minima
+        free_memory()
         return pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
 
     return members.groupBy("cell").applyInPandas(compare, "a long, b long").distinct()

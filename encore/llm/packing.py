@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from encore.llm.words import small_batches
+from encore.llm.words import free_memory, small_batches
 from encore.session import ensure_checkpoint_dir, ensure_package_on_workers
 from encore.sources.tables import table_path
 
@@ -126,14 +126,21 @@ def word_tokens(definition: str, special: bool = True) -> WordTokens:
 
 
 def token_pieces(
-    docs: DataFrame, definition: str, capacity: int = CAPACITY, keep_ids: bool = False, special: bool = True
+    docs: DataFrame,
+    definition: str,
+    capacity: int = CAPACITY,
+    keep_ids: bool = False,
+    special: bool = True,
+    keep_table: bool = True,
 ) -> DataFrame:
     """Documents (doc_id, text) as pieces: doc_id, piece, start, length, ids_crc32 and, if asked for, ids.
 
     A null or empty text is the separator alone.  A text of any length is encoded
     whole and then cut.  ``ids`` holds little-endian 32-bit token ids.  The
     vocabulary's special strings become their single tokens, as in a plain call of
-    the tokenizer; with ``special`` off they are ordinary text.
+    the tokenizer; with ``special`` off they are ordinary text.  The table of known words
+    (about 100 MB in each Python worker) waits for the worker's next task unless
+    ``keep_table`` is off.
     """
     ensure_package_on_workers(docs.sparkSession)
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
@@ -158,6 +165,10 @@ def token_pieces(
             start = pa.array(np.array(piece, np.int64) * capacity)
             columns = [batch.column("doc_id").take(pa.array(at, pa.int64())), number, start, pa.array(length, pa.int64()), pa.array(crc, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.binary())] * keep_ids, names=names)
+        if not keep_table:
+            del tokens
+            word_tokens.cache_clear()
+        free_memory()
 
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
     return docs.select("doc_id", "text").mapInArrow(cut, schema)

@@ -6,6 +6,7 @@ U+0009 to U+000D), so no regular expression is needed.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -100,6 +101,14 @@ def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterat
             yield batch.slice(start, rows)
 
 
+def free_memory() -> None:
+    """Give unused memory back at the end of a task: Spark keeps its Python workers, and each would hold its peak."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU C library only
+    if trim:
+        trim(0)
+
+
 def map_texts(
     docs: DataFrame,
     keep: list[str],
@@ -126,5 +135,6 @@ def map_texts(
             made = rows(batch.column(at).cast(pa.binary()).fill_null(b"").to_pylist())
             columns = [batch.column(c) for c in keep] + [pa.array(made[f.name]) for f in added]
             yield pa.RecordBatch.from_arrays(columns, names=[*keep, *added.names])
+        free_memory()
 
     return kept.mapInArrow(run, out)
