@@ -64,7 +64,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place of every document piece in the training sequences."""
-    return pack_pieces(token_pieces(docs, vocabulary()))
+    return pack_pieces(token_pieces(docs, vocabulary(), keep_table=False))
 
 
 STAGES = [
