@@ -88,7 +88,7 @@ def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.dataset_summary(data.plays, data.catalogue)
 
 
-def dataset_stats_approx(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def dataset_stats_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Summary row with HyperLogLog++ distinct counts, for very large inputs."""
     data = load_listening(spark, data_dir)
     return profile.dataset_summary(data.plays, data.catalogue, approx=True, rsd=rsd)
@@ -203,6 +203,12 @@ def all_top_lists(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return toplists.all_top_lists(load_listening(spark, data_dir).details, n)
 
 
+def artist_audience_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs, listeners, total and median plays of every artist, and the share of the heaviest listener."""
+    data = load_listening(spark, data_dir)
+    return profile.artist_audience(data.details, data.catalogue)
+
+
 # ---------------------------------------------------------------- pruned plays
 
 
@@ -500,3 +506,17 @@ faults as (
     count(*)
   from listed)
 select table_name, f.fault as fault, f.rows as rows, total from faults"""
+
+ARTIST_AUDIENCE_SQL = f"""
+with {CLEAN_TABLES},
+heard as (select * from details
+          where user_id is not null and song_id is not null and artist_name is not null and play_count > 0),
+per_listener as (select artist_name, user_id, sum(play_count) as plays from heard group by all),
+audience as (select artist_name, count(*) as listeners, sum(plays) as play_count, median(plays) as median_plays,
+                    max(plays) / sum(plays) as top_listener_share
+             from per_listener group by artist_name),
+played as (select artist_name, count(distinct song_id) as songs from heard group by artist_name),
+artists as (select distinct artist_name from clean_catalogue where artist_name is not null)
+select artist_name, coalesce(songs, 0) as songs, coalesce(listeners, 0) as listeners,
+       cast(coalesce(play_count, 0) as bigint) as play_count, median_plays, top_listener_share
+from artists left join audience using (artist_name) left join played using (artist_name)"""

@@ -2,7 +2,8 @@
 
 Each table lives at ``<data_dir>/<name>.parquet`` (a file or a folder of
 part files).  CSV exports with a header row are read with the same schema when
-``fmt="csv"``.
+``fmt="csv"``; a malformed record stops the job (:mod:`encore.sources.deliveries`
+sets such records apart instead).
 
 The song catalogue has no row number of its own, yet cleaning keeps the
 *first* row per song in file order.  ``read_song_catalogue`` therefore adds two
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.sources.deliveries import CSV_OPTIONS
+
 SONG_CATALOGUE_SCHEMA = T.StructType(
     [
         T.StructField("song_id", T.StringType()),
@@ -73,7 +76,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     reader = spark.read.schema(schema)
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "FAILFAST").csv(path)
+        return reader.options(**CSV_OPTIONS, mode="FAILFAST").csv(path)
     return reader.format(fmt).load(path)
 
 

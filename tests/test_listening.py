@@ -26,6 +26,7 @@ CHECKED = [
     (listening.top_played_songs, listening.TOP_PLAYED_SONGS_SQL),
     (listening.top_songs_by_listeners, listening.TOP_SONGS_BY_LISTENERS_SQL),
     (listening.all_top_lists, listening.ALL_TOP_LISTS_SQL),
+    (listening.artist_audience_report, listening.ARTIST_AUDIENCE_SQL),
     (listening.pruned_plays, listening.PRUNED_PLAYS_SQL),
     (listening.most_played_songs, listening.MOST_PLAYED_SONGS_SQL),
     (listening.most_interacted_users, listening.MOST_INTERACTED_USERS_SQL),
@@ -59,9 +60,7 @@ def test_tables_build_details(spark, odd_dir, tmp_path):
 def test_stats_approx_close(spark, sf0001):
     exact = listening.dataset_stats(spark, sf0001).first().asDict()
     approx = listening.dataset_stats_approx(spark, sf0001).first().asDict()
-    for key in ("listeners", "songs"):
-        if key in exact:
-            assert abs(approx[key] - exact[key]) <= 0.1 * exact[key]
+    assert approx == {name: pytest.approx(value, rel=0.05) for name, value in exact.items()}
 
 
 def test_artist_sample_reproducible(spark, sf0001):
