@@ -6,10 +6,12 @@ code gives an unbiased estimate of the cosine with another vector and a bound on
 its error; only pairs whose bounds leave the threshold open are recomputed in
 double precision.
 
-Candidates share a band of sign bits (from further random rotations), so work
-grows with the vectors, not with their pairs.  Two vectors at the threshold
-disagree in a bit with probability ``acos(cosine) / pi`` and miss all bands with
-probability ``(1 - (1 - acos(cosine) / pi) ** bits) ** bands``, 3e-10 as set here.
+Candidates share a band of sign bits (from further random rotations).  A band
+has more bits the more vectors there are, so that buckets of unrelated vectors keep
+their size and work grows with the vectors, not with their pairs.  Two vectors at
+the threshold disagree in a bit with probability ``acos(cosine) / pi`` and miss all
+bands with probability ``(1 - (1 - acos(cosine) / pi) ** bits) ** bands``; there are
+as many bands as it takes to bring that below ``miss``.
 A pair that shares several bands is counted in the first of them only, so pairs
 are never written out: each comparing task returns counts per vector and a
 spanning forest of its links.
@@ -17,6 +19,7 @@ spanning forest of its links.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -35,28 +38,34 @@ from encore.sources.tables import table_path
 
 @dataclass(frozen=True)
 class NearVectors:
-    """Threshold and codes; ``width`` is how many standard errors the bounds span."""
+    """Threshold, chance to miss a pair at it, mean size of a bucket; ``width`` is how many standard errors the bounds span."""
 
     cosine: float = 0.98
-    bands: int = 30
-    bits: int = 10
+    miss: float = 1e-9
+    bucket_rows: int = 8
     width: float = 5.0
     block_rows: int = 2000
     seed: int = 10
 
+    def code_size(self, vectors: int) -> tuple[int, int]:
+        """How many bands of how many bits tell this many vectors apart."""
+        bits = min(30, max(4, math.ceil(math.log2(max(vectors, 1) / self.bucket_rows))))
+        agree = (1 - math.acos(self.cosine) / math.pi) ** bits
+        return math.ceil(math.log(self.miss) / math.log(1 - agree)), bits
 
-@lru_cache(maxsize=4)
+
+@lru_cache(maxsize=64)
 def rotation(size: int, seed: int) -> np.ndarray:
     """A random orthogonal matrix."""
     q, r = np.linalg.qr(np.random.default_rng([seed, size]).standard_normal((size, size)))
     return q * np.sign(np.diag(r))
 
 
-def band_codes(unit: np.ndarray, how: NearVectors) -> np.ndarray:
+def band_codes(unit: np.ndarray, bands: int, bits: int, seed: int) -> np.ndarray:
     """``bands`` codes of ``bits`` signs for each row, from as many rotations as that takes."""
-    size, need = unit.shape[1], how.bands * how.bits
-    signs = np.hstack([unit @ rotation(size, how.seed + 1 + k) > 0 for k in range(-(-need // size))])[:, :need]
-    return (signs.reshape(len(unit), how.bands, how.bits) @ (1 << np.arange(how.bits))).astype(np.int32)
+    size, need = unit.shape[1], bands * bits
+    signs = np.hstack([unit @ rotation(size, seed + 1 + k) > 0 for k in range(-(-need // size))])[:, :need]
+    return (signs.reshape(len(unit), bands, bits) @ (1 << np.arange(bits))).astype(np.int32)
 
 
 def binary_codes(unit: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,6 +177,8 @@ def near_vectors(table: DataFrame, how: NearVectors = NearVectors()) -> DataFram
         .checkpoint()
     )
 
+    n_bands, bits = how.code_size(classes.count())
+
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = batch.column("vector").to_pylist()
@@ -178,7 +189,7 @@ def near_vectors(table: DataFrame, how: NearVectors = NearVectors()) -> DataFram
                 x = np.array([vectors[k] for k in at])
                 x = x / np.abs(x).max(axis=1, keepdims=True)  # no overflow in the squares
                 x = x / np.linalg.norm(x, axis=1, keepdims=True)
-                for k, u, c in zip(at, x, band_codes(x, how), strict=True):
+                for k, u, c in zip(at, x, band_codes(x, n_bands, bits, how.seed), strict=True):
                     unit[k], bands[k] = u.tobytes(), c.tobytes()
             codes = [np.frombuffer(b, np.int32) for b in bands]
             columns = [*(batch.column(c) for c in ("class_id", "copies", "label_key")), *map(pa.array, (unit, bands, codes))]
