@@ -56,7 +56,24 @@ FORMS = (
     "This project is licensed under {}",
 )
 
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(copyright\s*(\(c\)|©|<|\[|\d{4})|\(c\)\s*(<|\[|\d{4})|©|all rights reserved).*$"
+#: How licences go on after their copyright notice; where lines are joined, the notice ends here.
+OPENINGS = (
+    "everyone is permitted",
+    "licensed under the",
+    "permission is hereby",
+    "permission to use",
+    "redistribution and use",
+    "this program comes with",
+    "this program is free",
+    "this software is provided",
+)
+
+_MARK = r"(copyright\s*(\(c\)|©|<|\[|\d{4})|\(c\)\s*(<|\[|\d{4})|©|all rights reserved)"
+
+_GOES_ON = rf"\b({'|'.join(OPENINGS)})\b"
+
+# The notice is a line, up to an opening on it, or starts within a line that holds an opening up to 300 characters later.
+_COPYRIGHT = rf"(?m)^[^\p{{L}}\p{{N}}\n]*{_MARK}.*?(?={_GOES_ON}|$)|{_MARK}[^\n]{{0,300}}?(?={_GOES_ON})"
 
 _LAST_TERM = "END OF TERMS AND CONDITIONS"
 
@@ -64,8 +81,8 @@ _UNITS = "array<struct<line:int,body:string>>"
 
 
 def canonical(text: Column) -> Column:
-    """Lower case without copyright lines, with one spelling, words parted by single spaces."""
-    out = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " ")
+    """Lower case without copyright notices, with one spelling, words parted by single spaces."""
+    out = F.regexp_replace(F.lower(text), _COPYRIGHT, " ")
     for other, one in SPELLINGS.items():
         out = F.replace(out, F.lit(other), F.lit(one))
     return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
@@ -76,6 +93,8 @@ def known_licences(spark: SparkSession) -> DataFrame:
     texts = [(p.stem, "text", p.read_text(encoding="utf-8").strip()) for p in sorted(Path(__file__).with_name("licence_texts").glob("*.txt"))]
     texts += [(name, form, "".join(text.partition(_LAST_TERM)[:2])) for name, form, text in texts]  # copies often lack the appendix
     untitled = [(name, form, text.split("\n", 1)[1]) for name, form, text in texts]  # and the title line
+    texts += untitled
+    texts += [(name, form, " ".join(text.split())) for name, form, text in texts]  # all lines joined
     notices = [
         (name, "notice", form.format(article + title))
         for name, titles in NAMES.items()
@@ -83,7 +102,7 @@ def known_licences(spark: SparkSession) -> DataFrame:
         for form in FORMS
         for article in ("", "the ")
     ]
-    rows = spark.createDataFrame(texts + untitled + notices, "license_id string, form string, body string")
+    rows = spark.createDataFrame(texts + notices, "license_id string, form string, body string")
     return rows.select(F.sha2(canonical(F.col("body")), 256).alias("digest"), "license_id", "form").distinct()
 
 

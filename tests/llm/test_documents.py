@@ -214,6 +214,23 @@ def test_embedding_links_match_all_pairs(spark):
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in range(100, 106))
 
 
+def test_embedding_codes_grow_with_the_table():
+    """Four times the vectors give about five times the chance meetings, and pairs at the threshold still meet."""
+    how = embedding_duplicates.NearVectors()
+    meetings = {n: bands * n * n / 2**bits for n in (8_000, 32_000, 128_000, 512_000) for bands, bits in [how.code_size(n)]}
+    assert all(meetings[4 * n] < 5.5 * meetings[n] for n in list(meetings)[:-1])
+    rng = np.random.default_rng(4)
+    one, other = rng.standard_normal((2, 4000, 32))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.98 * one + (1 - 0.98**2) ** 0.5 * other
+    for miss, least in ((0.1, 0.88), (how.miss, 1.0)):
+        bands, bits = embedding_duplicates.NearVectors(miss=miss).code_size(32_000)
+        codes = [embedding_duplicates.band_codes(x, bands, bits, how.seed) for x in (one, near)]
+        assert (codes[0] == codes[1]).any(axis=1).mean() >= least
+
+
 def test_licences_in_other_dress(spark, empty):
     text = (licences.Path(licences.__file__).with_name("licence_texts") / "MIT.txt").read_text()
     dressed = text.upper().replace("<YEAR> <COPYRIGHT HOLDERS>", "2020 SOMEONE").replace(". ", ".\n * ")
@@ -251,6 +268,17 @@ def test_long_licence_texts_are_found_whole_and_without_appendix(spark):
     assert len(whole) == len(rows) and all(r["license_id"] == r["doc_id"] for r in whole)
 
 
+def test_licences_with_joined_lines(spark):
+    """Holders and years are made up; titles may be missing."""
+    rows = []
+    for path in sorted(licences.Path(licences.__file__).with_name("licence_texts").glob("*.txt")):
+        text = path.read_text().strip().replace("<year>", "2021").replace("<copyright holders>", "Jo Doe and others")
+        rows += [(path.stem, " ".join(part.split())) for part in (text, text.split("\n", 1)[1])]
+    rows.append(("other", "Copyright 2021 Jo Doe" + " and more" * 50_000 + ", with permission to use it."))
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), licences.known_licences(spark))
+    assert [(r["doc_id"], r["license_id"]) for r in found.where("line = 0").collect() if r["doc_id"] != r["license_id"]] == [("other", None)]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     field = "array<struct<name:string,value:string>>"
     a, b = [("ETag", '"a"'), ("Date", "1")], [("etag", 'W/"a"'), ("Date", "2"), ("X-Other", "no")]
