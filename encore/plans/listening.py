@@ -16,6 +16,7 @@ from encore.functions.ordinals import ordered_positions
 from encore.functions.text import strip_blanks
 from encore.operators import matrix, profile, toplists
 from encore.operators.audit import CATALOGUE_FAULTS, PLAY_FAULTS, catalogue_faults, count_faults, play_faults
+from encore.operators.bucketed import BY_LISTENER, BY_SONG, open_listening, store_listening
 from encore.operators.clean import (
     CATALOGUE_COLUMNS,
     PLAY_COLUMNS,
@@ -270,6 +271,28 @@ def listening_tables_build(
     return read_back(spark, path("plays_with_details")).select(*DETAIL_COLUMNS)
 
 
+def listening_activity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "listening", buckets: int = 64
+) -> DataFrame:
+    """Rows and plays of every song (with its title) and of every listener, from tables stored in buckets.
+
+    Builds the bucketed tables (see :mod:`encore.operators.bucketed`), which stay
+    for later queries.  Plays without a song or listener id count for the other
+    side only.  Columns: kind ('song' or 'listener'), id, title, rows, play_count.
+    """
+    store_listening(load_listening(spark, data_dir), database, output_path(spark, out_dir, "bucketed_listening"), buckets)
+    songs = profile.activity(open_listening(spark, database, BY_SONG).plays, "song_id")
+    titles = open_listening(spark, database).catalogue.select("song_id", "title")
+    listeners = profile.activity(open_listening(spark, database, BY_LISTENER).plays, "user_id")
+    return songs.join(titles, "song_id", "left").select(
+        F.lit("song").alias("kind"), F.col("song_id").alias("id"), "title", "rows", "play_count"
+    ).unionByName(
+        listeners.select(
+            F.lit("listener").alias("kind"), F.col("user_id").alias("id"), F.lit(None).cast("string").alias("title"), "rows", "play_count"
+        )
+    )
+
+
 def listening_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
     """The analytics report: summary row, distributions and the four top lists.
 
@@ -301,6 +324,14 @@ CLEAN_PLAYS_SQL = f"with {CLEAN_TABLES} select * from clean_plays"
 
 PLAYS_WITH_DETAILS_SQL = f"with {CLEAN_TABLES} select * from details"
 
+LISTENING_ACTIVITY_SQL = f"""
+with {CLEAN_TABLES}
+select 'song' as kind, song_id as id, any_value(title) as title, count(*) as rows, cast(sum(play_count) as bigint) as play_count
+from details where song_id is not null group by song_id
+union all
+select 'listener', user_id, null, count(*), cast(sum(play_count) as bigint)
+from clean_plays where user_id is not null group by user_id"""
+
 DUPLICATE_PAIRS_SQL = f"""
 select user_id, song_id, count(*) as rows, count(distinct play_count) as counts, min(ordinal) as first_ordinal
 from (select ordinal, trim(user_id, {BLANKS}) as user_id, trim(song_id, {BLANKS}) as song_id, play_count
