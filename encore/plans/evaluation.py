@@ -7,7 +7,9 @@ gives the same answer on any cluster layout.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from encore.operators.closed_form import (
 from encore.operators.datasets import DEFAULT_N_SONGS, DEFAULT_N_USERS, load_listening, prune_plays
 from encore.operators.fitted import predict_coclustered, predict_factorised, predict_nonnegative, predict_with_history
 from encore.operators.predictors import fit_baselines, fold_rmse, score_baselines, score_normal
-from encore.operators.splits import assign_folds, assign_parts, common_keys, per_model_train
+from encore.operators.splits import CV_FOLDS, assign_folds, assign_parts, common_keys, per_model_train
 from encore.plans.sql_common import CLEAN_TABLES, PRUNED_TABLES, RATED_TABLES
 
 
@@ -116,44 +118,70 @@ def cv_coclustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_rmse(predict_coclustered(fold_ratings_with_positions(fold_ratings(spark, data_dir))))
 
 
-def _closed_form_rmse(ratings: DataFrame, data: FoldRatings) -> dict[str, DataFrame]:
-    """Fold RMSE of every exactly defined predictor; neighbours are searched once for all."""
-    near = nearest_raters(data)
+def _closed_form(ratings: DataFrame, data: FoldRatings, near: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """Predictions of every exactly defined predictor; ``near`` holds the neighbours that four of them share."""
     return {
-        "baseline_only": fold_rmse(score_baselines(ratings, *fit_baselines(data.train))),
-        "slope_one": fold_rmse(predict_slope_one(data)),
-        "knn_basic": fold_rmse(predict_from_raters(data, near)),
-        "knn_means": fold_rmse(predict_from_centred(data, near)),
-        "knn_zscore": fold_rmse(predict_from_centred(data, near, standardised=True)),
-        "knn_baseline": fold_rmse(predict_from_residuals(data, near)),
+        "baseline_only": lambda: score_baselines(ratings, *fit_baselines(data.train)),
+        "slope_one": lambda: predict_slope_one(data),
+        "knn_basic": lambda: predict_from_raters(data, near),
+        "knn_means": lambda: predict_from_centred(data, near),
+        "knn_zscore": lambda: predict_from_centred(data, near, standardised=True),
+        "knn_baseline": lambda: predict_from_residuals(data, near),
     }
 
 
-def _ranked_by_rmse(results: dict[str, DataFrame]) -> DataFrame:
-    """(position, algorithm, test_rmse): mean RMSE over the folds, best first."""
-    named = [per_fold.select(F.lit(name).alias("algorithm"), "rmse") for name, per_fold in results.items()]
-    rows = reduce(DataFrame.unionByName, named).groupBy("algorithm").agg(F.avg("rmse").alias("test_rmse"))
+def _timed_rmse(predict: Callable[[], DataFrame], fitted_before: float = 0.0) -> DataFrame:
+    """Fold RMSE of one predictor with its seconds per fold, run on its own.
+
+    A predictor's fitting jobs run while it builds its predictions, the rest when
+    these are computed.  ``fitted_before`` are seconds already spent on its fit.
+    """
+    start = perf_counter()
+    predictions = predict()
+    fitted = perf_counter()
+    per_fold = fold_rmse(predictions).checkpoint(eager=True)
+    seconds = {"fit_seconds": fitted - start + fitted_before, "test_seconds": perf_counter() - fitted}
+    return per_fold.withColumns({name: F.lit(value / CV_FOLDS) for name, value in seconds.items()})
+
+
+def _ranked_by_rmse(results: dict[str, DataFrame], *times: str) -> DataFrame:
+    """(position, algorithm, test_rmse, times): means over the folds, best first."""
+    named = [per_fold.select(F.lit(name).alias("algorithm"), "rmse", *times) for name, per_fold in results.items()]
+    means = [F.avg("rmse").alias("test_rmse"), *[F.avg(t).alias(t) for t in times]]
+    rows = reduce(DataFrame.unionByName, named).groupBy("algorithm").agg(*means)
     ranked = top_n(rows, len(results), [F.asc("test_rmse"), F.asc("algorithm")], "position")
-    return ranked.select(F.col("position").cast("int").alias("position"), "algorithm", "test_rmse")
+    return ranked.select(F.col("position").cast("int").alias("position"), "algorithm", "test_rmse", *times)
 
 
 def cv_exact_predictor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean three-fold RMSE of the predictors whose result is exactly defined, best first."""
     ratings = fold_ratings(spark, data_dir).checkpoint(eager=True)
-    return _ranked_by_rmse(_closed_form_rmse(ratings, fold_ratings_with_positions(ratings)))
+    data = fold_ratings_with_positions(ratings)
+    predictors = _closed_form(ratings, data, nearest_raters(data))
+    return _ranked_by_rmse({name: fold_rmse(predict()) for name, predict in predictors.items()})
 
 
 def rating_predictor_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean three-fold test RMSE of all eleven rating predictors, best first."""
+    """Mean three-fold test RMSE of all eleven rating predictors, best first, with their seconds per fold.
+
+    ``fit_seconds`` of the neighbour predictors include the search that they
+    share.  The normal law and slope one learn and predict in one job, which
+    counts as ``test_seconds``.
+    """
     ratings = fold_ratings(spark, data_dir).checkpoint(eager=True)
     data = fold_ratings_with_positions(ratings)
-    return _ranked_by_rmse(_closed_form_rmse(ratings, data) | {
-        "normal_predictor": fold_rmse(score_normal(ratings, per_model_train(ratings))),
-        "matrix_factorisation": fold_rmse(predict_factorised(data)),
-        "factorisation_implicit": fold_rmse(predict_with_history(data)),
-        "nonnegative_factorisation": fold_rmse(predict_nonnegative(data)),
-        "coclustering": fold_rmse(predict_coclustered(data)),
-    })
+    start = perf_counter()
+    near = nearest_raters(data)
+    search = perf_counter() - start
+    predictors = _closed_form(ratings, data, near) | {
+        "normal_predictor": lambda: score_normal(ratings, per_model_train(ratings)),
+        "matrix_factorisation": lambda: predict_factorised(data),
+        "factorisation_implicit": lambda: predict_with_history(data),
+        "nonnegative_factorisation": lambda: predict_nonnegative(data),
+        "coclustering": lambda: predict_coclustered(data),
+    }
+    timed = {name: _timed_rmse(predict, search if name.startswith("knn_") else 0.0) for name, predict in predictors.items()}
+    return _ranked_by_rmse(timed, "fit_seconds", "test_seconds")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -57,6 +57,9 @@ def test_predictor_benchmark_table(spark, sf0001):
         "normal_predictor", "matrix_factorisation", "factorisation_implicit", "nonnegative_factorisation", "coclustering",
     }
     assert all(r["test_rmse"] >= 0 for r in rows)
+    assert all(r["fit_seconds"] >= 0 and r["test_seconds"] > 0 for r in rows)
+    one_job = {"normal_predictor", "slope_one"}  # these learn while they predict; all others run fitting jobs of their own
+    assert min(r["fit_seconds"] for r in rows if r["algorithm"] not in one_job) > 0.05
     assert [r["test_rmse"] for r in rows] == sorted(r["test_rmse"] for r in rows)
     base = {r["fold"]: r["rmse"] for r in evaluation.cv_baseline_only(spark, sf0001).collect()}
     got = next(r["test_rmse"] for r in rows if r["algorithm"] == "baseline_only")
