@@ -11,6 +11,9 @@ Documents are gathered into blocks of about a million tokens.  Each block asks
 for its distinct keys once, cut by key range; the task of a range adds up the
 counts of all blocks and answers each of them.  So what is shuffled are distinct
 keys per block, no word is hot, and no task holds more than a range of keys.
+Beyond 256 blocks, teams of about 256 first add up their own questions, range by
+range, and ask as one; the answers come back the same way.  So the rows grow with
+the blocks, not with their square.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from encore.sources.tables import table_path
 
 BLOCK_TOKENS = 1 << 20
 BUCKETS = 48
+RANGE_BITS = 8  # 256 key ranges per level, and about as many blocks whose questions one task adds up
 _END = np.uint64(0x656E64)  # the token after the last word; also the context of the first word
 _FINE = 8  # steps per doubling to which probabilities are rounded when held-out tokens are counted
 
@@ -130,7 +134,7 @@ def _questions(blocks: DataFrame, parts: int) -> DataFrame:
                 some = np.flatnonzero(np.diff(cut))
                 slices = [slice(cut[p], cut[p + 1]) for p in some]
                 columns = [
-                    pa.array(some, pa.int32()),
+                    pa.array(some, pa.int64()),
                     pa.array([row["block"]] * len(some), pa.int64()),
                     pa.array([row["deleted"]] * len(some)),
                     pa.array([_packed(keys[s]) for s in slices], pa.binary()),
@@ -138,30 +142,93 @@ def _questions(blocks: DataFrame, parts: int) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=["part", "block", "deleted", "keys", "counts"])
 
-    return blocks.mapInArrow(ask, "part int, block long, deleted boolean, keys binary, counts binary")
+    return blocks.mapInArrow(ask, "part long, block long, deleted boolean, keys binary, counts binary")
 
 
-def _answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """Counts over all blocks for the keys of one range, in the order in which each block asked."""
+_ANSWER = "part long, block long, deleted boolean, total binary, removed binary, n_types long"
+
+
+def _added_up(rows: pd.DataFrame) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
+    """Distinct keys of some questions, each question's places in them, and their total and deleted counts."""
     keys = [_unpacked(k) for k in rows["keys"]]
-    own = np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]])
+    sizes = [len(k) for k in keys]
+    if "gone" in rows:  # asked by a team
+        own, gone = (np.concatenate([np.frombuffer(c, np.int64) for c in rows[name]]) for name in ("counts", "gone"))
+    else:
+        own = np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]])
+        gone = np.where(np.repeat(rows["deleted"].to_numpy(bool), sizes), own, 0)
     every, place = np.unique(np.concatenate(keys), return_inverse=True)
-    ends = np.cumsum([len(k) for k in keys])
-    gone = np.repeat(rows["deleted"].to_numpy(bool), [len(k) for k in keys])
-    total = np.bincount(place, own).astype(np.int64)
-    removed = np.bincount(place[gone], own[gone], minlength=len(every)).astype(np.int64)
-    known = int(((every & np.uint64(1) == 0) & (total > 0)).sum())
-    out = [
-        (part, block, d, total[p].tobytes(), removed[p].tobytes() if d else b"", 0)
-        for part, block, d, p in zip(rows["part"], rows["block"], rows["deleted"], np.split(place, ends[:-1]), strict=True)
-    ]
-    out[0] = (*out[0][:5], known)
-    return pd.DataFrame(out, columns=["part", "block", "deleted", "total", "removed", "n_types"])
+    total, removed = (np.bincount(place, n, minlength=len(every)).astype(np.int64) for n in (own, gone))
+    return every, np.split(place, np.cumsum(sizes)[:-1]), total, removed
+
+
+def _replies(rows: pd.DataFrame, places: list[np.ndarray], total: np.ndarray, removed: np.ndarray, n_types: int) -> pd.DataFrame:
+    """One answer per question, in the order of its keys; the first one carries ``n_types``."""
+    return pd.DataFrame(
+        {
+            "part": rows["part"].to_numpy(),
+            "block": rows["block"].to_numpy(),
+            "deleted": rows["deleted"].to_numpy(),
+            "total": [total[p].tobytes() for p in places],
+            "removed": [removed[p].tobytes() if d else b"" for p, d in zip(places, rows["deleted"], strict=True)],
+            "n_types": [n_types] + [0] * (len(rows) - 1),
+        }
+    )
+
+
+def _answer(rows: pd.DataFrame) -> pd.DataFrame:
+    """Counts over all blocks for the keys of one range."""
+    every, places, total, removed = _added_up(rows)
+    return _replies(rows, places, total, removed, int(((every & np.uint64(1) == 0) & (total > 0)).sum()))
+
+
+def _asked_as_one(level: int, bits: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The questions of a team about one key range, added up and cut into finer ranges."""
+
+    def ask(rows: pd.DataFrame) -> pd.DataFrame:
+        every, _, total, removed = _added_up(rows)
+        cut = _ranges(every << np.uint64(bits * level), 1 << bits)
+        some = np.flatnonzero(np.diff(cut))
+        slices = [slice(cut[p], cut[p + 1]) for p in some]
+        return pd.DataFrame(
+            {
+                "part": (int(rows["part"].iloc[0]) << bits) + some,
+                "block": rows["team"].iloc[0],
+                "deleted": True,
+                "keys": [_packed(every[s]) for s in slices],
+                "counts": [total[s].tobytes() for s in slices],
+                "gone": [removed[s].tobytes() for s in slices],
+            }
+        )
 
+    return ask
 
-def _looked_up(answers: pd.DataFrame, column: str) -> np.ndarray:
-    """Answered counts in the order of the block's sorted keys."""
-    return np.frombuffer(b"".join(answers.sort_values("part")[column]), np.int64)
+
+def _passed_on(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    """A team's answers about one key range, dealt to the questions that it had added up."""
+    _, places, _, _ = _added_up(rows)
+    total, removed = (_looked_up(answers, name, "finer") for name in ("total", "removed"))
+    return _replies(rows, places, total, removed, int(answers["n_types"].sum()))
+
+
+def _answers(questions: DataFrame, blocks: int, level: int = 1) -> DataFrame:
+    """Counts over the whole corpus for every question of ``blocks`` blocks or teams."""
+    if blocks <= 1 << RANGE_BITS:
+        return stored(questions.groupBy("part").applyInPandas(_answer, _ANSWER))
+    teams = -(-blocks >> RANGE_BITS)
+    asked = questions.withColumn("team", F.pmod(F.xxhash64(F.lit(level), "block"), F.lit(teams)))
+    joint = asked.groupBy("part", "team").applyInPandas(
+        _asked_as_one(level, RANGE_BITS), "part long, block long, deleted boolean, keys binary, counts binary, gone binary"
+    )
+    answers = _answers(stored(joint), teams, level + 1).select(
+        F.shiftright("part", RANGE_BITS).alias("part"), F.col("block").alias("team"), F.col("part").alias("finer"), "total", "removed", "n_types"
+    )
+    return stored(asked.groupBy("part", "team").cogroup(answers.groupBy("part", "team")).applyInPandas(_passed_on, _ANSWER))
+
+
+def _looked_up(answers: pd.DataFrame, column: str, ranges: str = "part") -> np.ndarray:
+    """Answered counts in the order of the sorted keys that were asked for."""
+    return np.frombuffer(b"".join(answers.sort_values(ranges)[column]), np.int64)
 
 
 def _bucket(count: np.ndarray) -> np.ndarray:
@@ -248,12 +315,8 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     deleted = F.pmod(F.xxhash64(F.lit("deleted"), "doc_id"), F.lit(16)) == 0
     blocks = stored(_token_blocks(docs, train, deleted))
     size = blocks.agg(F.count("*"), F.sum("train_tokens"), F.sum(F.when(F.col("deleted"), F.col("train_tokens")))).first()
-    parts, n_tokens, n_deleted = (int(x or 0) for x in size)
-    answers = stored(
-        _questions(blocks, max(parts, 1))
-        .groupBy("part")
-        .applyInPandas(_answer, "part int, block long, deleted boolean, total binary, removed binary, n_types long")
-    )
+    n_blocks, n_tokens, n_deleted = (int(x or 0) for x in size)
+    answers = _answers(_questions(blocks, min(max(n_blocks, 1), 1 << RANGE_BITS)), n_blocks)
     n_types = int(answers.agg(F.sum("n_types")).first()[0] or 0)
     tally = (
         blocks.where("deleted")

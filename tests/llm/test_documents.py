@@ -185,6 +185,27 @@ def test_language_model_counts(docs, texts, empty):
     assert language_model.score_texts(empty, train).count() == 0
 
 
+@pytest.mark.parametrize("block_tokens,range_bits", [(1 << 20, 8), (40, 8), (40, 1)])
+def test_language_model_scores_match_plain_loops(docs, texts, monkeypatch, block_tokens, range_bits):
+    """Small blocks and few ranges make teams of teams; the scores stay the same."""
+    weights = np.array([[0.5, 0.3, 0.2], [0.2, 0.5, 0.3]] * (language_model.BUCKETS // 2))
+    monkeypatch.setattr(language_model, "learn_weights", lambda *_: weights)
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", block_tokens)
+    monkeypatch.setattr(language_model, "RANGE_BITS", range_bits)
+    tokens = {k: [*words(re.sub("[A-Z]", lambda m: m[0].lower(), t)), None] for k, t in texts.items()}
+    learned = [tokens[r["doc_id"]] for r in docs.collect() if crc32(str(r["doc_id"]).encode()) % 7 != 2]
+    count = Counter(t for own in learned for t in own)
+    pairs = Counter(pair for own in learned for pair in zip([None, *own], own))
+    total = sum(count.values())
+    for r in language_model.score_texts(docs, ~language_id.held_out(folds=7, fold=2)).collect():
+        own, expected = tokens[r["doc_id"]], 0.0
+        for before, word in zip([None, *own], own):
+            mix = weights[count[before].bit_length()]
+            follows = pairs[before, word] / max(count[before], 1)
+            expected += math.log10(mix @ [follows, count[word] / total, 1 / (len(count) + 1)])
+        assert r["score"] == pytest.approx(expected)
+
+
 def test_languages_of_held_out_documents(spark, sf001, docs, empty):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     network = language_id.fit_language_id(table.where(~language_id.held_out()))
