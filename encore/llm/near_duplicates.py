@@ -102,10 +102,13 @@ def _features(docs: DataFrame, how: NearDuplicates) -> DataFrame:
 
 
 def _sets(docs: DataFrame, how: NearDuplicates) -> DataFrame:
+    """Each doc_id's different non-empty sets: one, unless rows with different texts share the doc_id."""
+
     def rows(texts: Iterable[bytes]) -> dict:
         return {"items": [shingles(t, how.shingle).tobytes() for t in texts]}
 
-    return map_texts(docs, ["doc_id"], "items binary", rows)
+    found = map_texts(docs, ["doc_id"], "items binary", rows).where("length(items) > 0")
+    return found.withColumn("set_hash", F.xxhash64("items")).repartition("doc_id").dropDuplicates(["doc_id", "set_hash"])
 
 
 def _links(ids: np.ndarray, sets: list[np.ndarray], minima: np.ndarray, left: np.ndarray, right: np.ndarray, how: NearDuplicates) -> list[tuple[int, int]]:
@@ -135,11 +138,12 @@ def _links(ids: np.ndarray, sets: list[np.ndarray], minima: np.ndarray, left: np
 
 
 def _linked(members: DataFrame, how: NearDuplicates) -> DataFrame:
-    """Links (a, b) among rows (cell, bucket, block, block_a, block_b, doc_id, items)."""
+    """Links (a, b) among rows (cell, bucket, block, block_a, block_b, doc_id, items, set_hash)."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, at = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
+        at = rows.groupby(["doc_id", "set_hash"]).ngroup().to_numpy()
         _, first = np.unique(at, return_index=True)
+        ids = rows["doc_id"].to_numpy()[first]
         sets = [np.frombuffer(rows["items"].iloc[k], np.uint64) for k in first]
         minima = np.stack([signature(s, how) for s in sets])
         found: set[tuple[int, int]] = set()
@@ -160,7 +164,8 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     ``component_id`` is the smallest doc_id that links reach, the document's own
     if it has none.  Null, empty and blank texts have no shingles and link with
     nothing, not even with each other.  Rows that repeat a doc_id and text are
-    copies of each other; a row without a doc_id keeps a null component and is
+    copies of each other; different texts of one doc_id join what each of them
+    is near to; a row without a doc_id keeps a null component and is
     kept.  An empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -188,7 +193,7 @@ def near_duplicates(docs: DataFrame, how: NearDuplicates = NearDuplicates()) ->
     spread = bucket_blocks(members, shared, "doc_id", how.block_rows).checkpoint()
     some = spread.select("doc_id").distinct()
     cells = spread.count() // how.block_rows + 1
-    sets = _sets(docs.join(some, "doc_id", "left_semi"), how).dropDuplicates(["doc_id"])
+    sets = _sets(docs.join(some, "doc_id", "left_semi"), how)
     cell = F.pmod(F.xxhash64("bucket", "block_a", "block_b"), F.lit(cells))
     links = _linked(spread.join(sets, "doc_id").withColumn("cell", cell), how)
     components = connected_components(links, "a", "b")

@@ -152,6 +152,13 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
     assert near_duplicates.near_duplicates(empty, how).count() == 0
 
 
+def test_texts_that_share_a_doc_id_keep_all_their_links(spark):
+    a, b = (" ".join(f"{letter}{k}" for k in range(60)) for letter in "ab")
+    rows = [(1, a), (1, b), (1, b), (1, None), (2, a + " end"), (3, b + " end"), (4, "something else"), (4, None)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(1, 1)] * 4 + [(2, 1), (3, 1)] + [(4, 4)] * 2
+
+
 def test_components_of_a_chain_and_a_star(spark):
     pairs = [(k, k + 1) for k in range(1, 20)] + [(100, k) for k in range(101, 140)] + [(5, 5), (None, 3)]
     found = connected_components(spark.createDataFrame(pairs, "a long, b long"), "a", "b").collect()
@@ -171,6 +178,25 @@ def test_quality_measures_and_base_rule(docs, texts, empty):
     assert quality.judge_documents(empty, ["doc_id"]).count() == 0
 
 
+def test_votes_are_weighed_by_how_reliable_each_rule_is():
+    """Made-up votes of six rules, two of them no better than chance."""
+    rng = np.random.default_rng(3)
+    good = rng.random(20_000) < 0.7
+    right = rng.random((len(good), 6)) < np.array([0.95, 0.9, 0.85, 0.8, 0.5, 0.5])
+    votes = np.where(right == good[:, None], 1, -1) * (rng.random(right.shape) < 0.8)
+    patterns, at, counts = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    verdict = quality.fit_votes(patterns, counts.astype(float))[at.ravel()] >= 0.5
+    assert (verdict == good).mean() > max(0.93, ((votes.sum(axis=1) > 0) == good).mean() + 0.02)
+
+
+def test_good_documents_are_kept_and_bad_ones_rejected(spark, sf001):
+    marked = spark.read.parquet(f"{sf001}/documents.parquet")
+    rows = quality.judge_documents(marked, ["doc_id"]).where("not base_failed").select("kept", "p_good").collect()
+    kept = [r["kept"] for r in rows]
+    assert 0.5 < sum(kept) / len(kept) < 1
+    assert all(r["kept"] == (r["p_good"] >= 0.5) for r in rows)
+
+
 def test_language_model_counts(docs, texts, empty):
     train = ~language_id.held_out(folds=7, fold=2)
     rows = language_model.score_texts(docs, train).collect()
