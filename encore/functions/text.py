@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property: tab, line feed, line
@@ -32,3 +32,8 @@ def first_chars(col: str | Column, n: int) -> Column:
     """First ``n`` characters (not bytes) of a string."""
     c = F.col(col) if isinstance(col, str) else col
     return F.substring(c, 1, n)
+
+
+def blank_missing(df: DataFrame) -> DataFrame:
+    """All columns as text with '' for null, for showing a table; stored tables keep their nulls."""
+    return df.select(*[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) for c in df.columns])

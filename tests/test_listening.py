@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from encore.functions.text import blank_missing
 from encore.plans import listening
 from tests.compare import assert_same_rows, sql_rows
 
@@ -68,3 +69,8 @@ def test_artist_sample_reproducible(spark, sf0001):
     b = listening.artist_plays_sample(spark, sf0001).collect()
     assert a == b
     assert len(a) <= 5
+
+
+def test_missing_values_are_shown_blank(spark):
+    df = spark.createDataFrame([(1, None), (None, "x")], "`a.b` int, c string")
+    assert sorted(tuple(r) for r in blank_missing(df).collect()) == [("", "x"), ("1", "")]
