@@ -1,16 +1,5 @@
 """Intermediate tables in the folder that all executors share."""
 
-from __future__ import annotations
+from encore.sources.sinks import stored
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from encore.session import ensure_checkpoint_dir
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as a compressed table below the session's checkpoint folder, and read again."""
-    path = f"{ensure_checkpoint_dir(df.sparkSession)}/{uuid.uuid4()}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)
+__all__ = ["stored"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators.datasets import load_listening, prune_plays
+from encore.operators.datasets import load_stored_plays, prune_plays
 from encore.operators.groups import drill, elbow, kmeans_groups, profiles, recommend_by_group_mean
 from encore.operators.matrix import dense_block
 from encore.session import ensure_checkpoint_dir, ensure_package_on_workers, output_path
@@ -22,7 +22,7 @@ DEFAULT_GROUPS = 10
 def block_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the top block of the pruned plays, checkpointed."""
     ensure_checkpoint_dir(spark)
-    return dense_block(prune_plays(load_listening(spark, data_dir).plays)).checkpoint(eager=True)
+    return dense_block(prune_plays(load_stored_plays(spark, data_dir))).checkpoint(eager=True)
 
 
 def learned_groups(block: DataFrame, k: int = DEFAULT_GROUPS, seed: int = 7) -> DataFrame:

@@ -64,3 +64,10 @@ def test_predictor_benchmark_table(spark, sf0001):
     base = {r["fold"]: r["rmse"] for r in evaluation.cv_baseline_only(spark, sf0001).collect()}
     got = next(r["test_rmse"] for r in rows if r["algorithm"] == "baseline_only")
     assert abs(got - sum(base.values()) / len(base)) < 1e-9
+
+
+def test_pruning_reads_plays_that_are_cleaned_once(spark, sf0001):
+    """The popularity cuts read the plays three times; the raw table must not be among what they read."""
+    for plays in (evaluation.cv_folds(spark, sf0001), evaluation.play_split(spark, sf0001)):
+        assert plays.inputFiles()
+        assert not [f for f in plays.inputFiles() if "play_counts" in f]
