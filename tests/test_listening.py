@@ -58,6 +58,22 @@ def test_tables_build_details(spark, odd_dir, tmp_path):
     assert_same_rows(details, sql_rows(odd_dir, listening.PLAYS_WITH_DETAILS_SQL))
 
 
+def test_audit_keeps_only_faulty_plays(spark, tmp_path):
+    # made-up plays: one clean row, a pair that comes twice with different counts, and a song the catalogue lacks
+    plays = [(1, "a", "s", 1), (2, "b", "s", 2), (3, "b ", "s", 3), (4, "a", "t", None)]
+    spark.createDataFrame(plays, "ordinal long, user_id string, song_id string, play_count long").write.parquet(str(tmp_path / "play_counts.parquet"))
+    songs = [("s", "title", "release", "artist", 2000)]
+    spark.createDataFrame(songs, "song_id string, title string, release string, artist_name string, year int").write.parquet(str(tmp_path / "song_catalogue.parquet"))
+    found = {(r["table_name"], r["fault"]): (r["rows"], r["total"]) for r in listening.listening_data_audit(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    assert {fault: n for (table, fault), n in found.items() if table == "play_counts"} == {
+        "null_id": (0, 4), "null_count": (1, 4), "padded_id": (1, 4), "repeated_pair": (1, 4), "conflicting_pair": (1, 4), "unknown_song": (1, 4),
+    }
+    faulty = spark.read.parquet(str(tmp_path / "out" / "listening_data_audit" / "faulty_plays"))
+    assert {r["ordinal"]: set(r["faults"]) for r in faulty.collect()} == {
+        3: {"padded_id", "repeated_pair", "conflicting_pair"}, 4: {"null_count", "unknown_song"},
+    }
+
+
 def test_stats_approx_close(spark, sf0001):
     exact = listening.dataset_stats(spark, sf0001).first().asDict()
     approx = listening.dataset_stats_approx(spark, sf0001).first().asDict()
