@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from encore.functions.text import blank_missing
@@ -58,6 +60,17 @@ def test_tables_build_details(spark, odd_dir, tmp_path):
     assert_same_rows(details, sql_rows(odd_dir, listening.PLAYS_WITH_DETAILS_SQL))
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_top_lists_join_songs_instead_of_plays(spark, sf0001):
+    assert "Join" not in _plan(listening.top_active_listeners(spark, sf0001))
+    for job in (listening.top_artists, listening.top_songs_by_listeners, listening.listener_histogram):
+        # plays are added up per song before they meet the catalogue
+        assert re.search(r"Join \w+[^\n]*\n[\s:]*- Aggregate \[song_id", _plan(job(spark, sf0001)))
+
+
 def test_audit_keeps_only_faulty_plays(spark, tmp_path):
     # made-up plays: one clean row, a pair that comes twice with different counts, and a song the catalogue lacks
     plays = [(1, "a", "s", 1), (2, "b", "s", 2), (3, "b ", "s", 3), (4, "a", "t", None)]
