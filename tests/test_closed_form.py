@@ -7,8 +7,10 @@ from math import sqrt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from encore.operators import tiles
+from encore.operators.closed_form import fold_ratings_with_positions
 from encore.plans import evaluation
 from tests.compare import sql_rows
 
@@ -97,3 +99,17 @@ def test_tiles_do_not_change_the_result(spark, odd_dir, monkeypatch):
     cut = {r["algorithm"]: r["test_rmse"] for r in evaluation.cv_exact_predictor_table(spark, odd_dir).collect()}
     assert len(whole) == 6
     assert cut == {name: pytest.approx(rmse, rel=1e-9) for name, rmse in whole.items()}
+
+
+def test_ratings_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(_):
+        computed.add(1)
+        return True
+
+    rows = [(f"u{i}", f"s{i % 3}", 1, i % 3) for i in range(9)]
+    ratings = spark.createDataFrame(rows, "user_id string, song_id string, rating long, fold int")
+    data = fold_ratings_with_positions(ratings.where(F.udf(count, "boolean")("user_id")))
+    assert (data.asked.count(), data.train.count(), data.n_users, data.n_songs) == (9, 18, 9, 3)
+    assert computed.value == 9
