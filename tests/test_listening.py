@@ -7,6 +7,7 @@ import re
 import pytest
 
 from encore.functions.text import blank_missing
+from encore.operators import clean
 from encore.plans import listening
 from tests.compare import assert_same_rows, sql_rows
 
@@ -103,3 +104,11 @@ def test_artist_sample_reproducible(spark, sf0001):
 def test_missing_values_are_shown_blank(spark):
     df = spark.createDataFrame([(1, None), (None, "x")], "`a.b` int, c string")
     assert sorted(tuple(r) for r in blank_missing(df).collect()) == [("", "x"), ("1", "")]
+
+
+def test_pairs_with_equal_hashes_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(clean.F, "xxhash64", lambda *_: clean.F.lit(1))
+    plays = spark.createDataFrame([("u", "s"), ("u", "t"), ("v", "s")], "user_id string, song_id string")
+    clean.assert_unique_pairs(plays)
+    with pytest.raises(clean.DuplicatePairsError, match="u, t"):
+        clean.assert_unique_pairs(plays.union(plays.where("song_id = 't'")))
